@@ -23,6 +23,7 @@ from linkrank.operators.graph import dangling_nodes, to_edges
 from linkrank.operators.ordering import rank_desc
 from linkrank.operators.scoring import ROUNDS, hits, link_share
 from linkrank.operators.search import attach_titles, base_set, has_matches, root_set, titled
+from linkrank.session import cut_lineage
 from linkrank.sinks.text import (
     AUTHORITY_SCORES,
     BASE_SET,
@@ -48,6 +49,7 @@ class LinkGraph:
     links: ParsedLinks
     titles: TitleTable
     _edges: DataFrame | None = field(default=None, repr=False)
+    _dangling: DataFrame | None = field(default=None, repr=False)
 
     @property
     def edges(self) -> DataFrame:
@@ -59,7 +61,17 @@ class LinkGraph:
     @property
     def dangling(self) -> DataFrame:
         """Ids with a line that lists no targets."""
-        return dangling_nodes(self.links.adjacency)
+        if self._dangling is None:
+            self._dangling = dangling_nodes(self.links.adjacency)
+        return self._dangling
+
+    def materialized(self) -> LinkGraph:
+        """The same graph with edges and dangling ids written once to the checkpoint folder.
+
+        For jobs that search the graph many times (a request stream), so the
+        link lines are parsed once rather than per search.
+        """
+        return LinkGraph(self.links, self.titles, cut_lineage(self.edges), cut_lineage(self.dangling))
 
 
 def load_graph(
@@ -185,3 +197,23 @@ def run_topic_search(
     result = topic_search(graph, term, method)
     result.write(out)
     return result
+
+
+def search_link_share(titles: DataFrame, edges: DataFrame, dangling: DataFrame, term: str) -> DataFrame:
+    """Link share over a prepared graph: ``id, title, score`` per scored page with a title.
+
+    For graphs that come as ready ``(id, title)``, ``(src, dst)`` and
+    dangling ``(id)`` frames rather than as line files.
+    """
+    root = root_set(titles, term)
+    base = base_set(edges, root)
+    shares = link_share(edges, dangling, base)
+    return attach_titles(shares.select("id", "score"), titles).select("id", "title", "score")
+
+
+def search_hits(titles: DataFrame, edges: DataFrame, term: str, iterations: int = ROUNDS) -> DataFrame:
+    """HITS over a prepared graph: ``id, title, authority, hub`` per base page with a title."""
+    root = root_set(titles, term)
+    base = base_set(edges, root)
+    scores = hits(edges, base, iterations=iterations)
+    return attach_titles(scores, titles).select("id", "title", "authority", "hub")
