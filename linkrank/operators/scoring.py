@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import induced_subgraph, weighted_edges
+from linkrank.operators.sizing import BROADCAST_ROWS, Sized, sized
 from linkrank.session import cut_lineage
 
 ROUNDS = 25
@@ -134,12 +135,16 @@ def hub_step(edges: DataFrame, authorities: DataFrame, by: Sequence[str] = ()) -
     return normalize_scores(sum_scores(hub_contributions(edges, authorities, None, by), by), by)
 
 
-def _raw_authority(edges: DataFrame, hubs: DataFrame, by: Sequence[str]) -> DataFrame:
-    return sum_scores(authority_contributions(edges, hubs, by), by)
+def _hint(vector: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(vector) if small else vector
 
 
-def _raw_hub(edges: DataFrame, authorities: DataFrame, by: Sequence[str]) -> DataFrame:
-    return sum_scores(hub_contributions(edges, authorities, None, by), by)
+def _raw_authority(edges: DataFrame, hubs: DataFrame, by: Sequence[str], small: bool = False) -> DataFrame:
+    return sum_scores(authority_contributions(edges, _hint(hubs, small), by), by)
+
+
+def _raw_hub(edges: DataFrame, authorities: DataFrame, by: Sequence[str], small: bool = False) -> DataFrame:
+    return sum_scores(hub_contributions(edges, _hint(authorities, small), None, by), by)
 
 
 def _finish(base: DataFrame, auth: DataFrame, hub: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -157,12 +162,13 @@ def _finish(base: DataFrame, auth: DataFrame, hub: DataFrame, by: Sequence[str])
     )
 
 
-def prepare_hits_graph(edges: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def prepare_hits_graph(edges: DataFrame, base: Sized, by: Sequence[str] = ()) -> DataFrame:
     """The weighted induced subgraph ``(*by, src, dst, w)``, materialised once.
 
     Every round reads it twice, so it is cut from the link-parsing lineage.
+    Repeated links become one row with a weight, which shrinks every round.
     """
-    return cut_lineage(weighted_edges(induced_subgraph(edges, base, by), by))
+    return cut_lineage(weighted_edges(induced_subgraph(edges, base.for_join(), by), by))
 
 
 def hits_on_graph(
@@ -172,13 +178,19 @@ def hits_on_graph(
     iterations: int = ROUNDS,
     rounds_per_cut: int = ROUNDS_PER_CUT,
 ) -> DataFrame:
-    """HITS over a prepared weighted graph: one row per base node ``*by, id, authority, hub``."""
+    """HITS over a prepared weighted graph: one row per base node ``*by, id, authority, hub``.
+
+    Score vectors never hold more rows than ``base``; they are broadcast to
+    the graph's tasks when ``base`` is under the broadcast bound, so the
+    graph itself is never shuffled between rounds.
+    """
     by = list(by)
+    small = base.count() <= BROADCAST_ROWS
     hubs = init_scores(base, by)
     auth = None
     for done in range(1, iterations + 1):
-        auth = _raw_authority(graph, hubs, by)
-        hubs = _raw_hub(graph, auth, by)
+        auth = _raw_authority(graph, hubs, by, small)
+        hubs = _raw_hub(graph, auth, by, small)
         if done % rounds_per_cut == 0 or done == iterations:
             if done == iterations:
                 auth = normalize_scores(cut_lineage(auth), by)
@@ -199,9 +211,9 @@ def hits(
 
     A page that receives nothing, or whose vector sums to 0, scores 0.0.
     """
-    base = cut_lineage(base.select(*by, "id"))
-    graph = prepare_hits_graph(edges, base, by)
-    return hits_on_graph(graph, base, by, iterations, rounds_per_cut)
+    nodes = sized(base.select(*by, "id"))
+    graph = prepare_hits_graph(edges, nodes, by)
+    return hits_on_graph(graph, nodes.frame, by, iterations, rounds_per_cut)
 
 
 def _l1_change(old: DataFrame, new: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -225,15 +237,17 @@ def hits_converged(
     Output ``id, authority, hub, rounds``.  Each round is materialised in the
     shared checkpoint folder and one scalar (the change) reaches the driver.
     """
-    base = cut_lineage(base.select("id"))
-    graph = prepare_hits_graph(edges, base)
+    nodes = sized(base.select("id"))
+    base = nodes.frame
+    small = nodes.rows <= BROADCAST_ROWS
+    graph = prepare_hits_graph(edges, nodes)
     hubs = init_scores(base)
     auth = base.select("id", F.lit(0.0).alias("score")).limit(0)
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        new_auth = normalize_scores(cut_lineage(_raw_authority(graph, hubs, ())))
-        new_hubs = normalize_scores(cut_lineage(_raw_hub(graph, new_auth, ())))
+        new_auth = normalize_scores(cut_lineage(_raw_authority(graph, hubs, (), small)))
+        new_hubs = normalize_scores(cut_lineage(_raw_hub(graph, new_auth, (), small)))
         change = _l1_change(auth, new_auth, ()).crossJoin(
             _l1_change(hubs, new_hubs, ()).withColumnRenamed("d", "dh")
         ).first()

@@ -19,6 +19,7 @@ from linkrank.operators.graph import weighted_edges
 from linkrank.operators.scoring import (
     ROUNDS,
     hits_on_graph,
+    prepare_hits_graph,
     init_scores,
     link_share,
 )
@@ -26,7 +27,8 @@ from linkrank.operators.scoring import authority_step as authority_update
 from linkrank.operators.scoring import hits_converged as run_hits_converged
 from linkrank.operators.scoring import hub_step as hub_update
 from linkrank.plans import batch_search
-from linkrank.plans.topic_search import HITS, LINK_SHARE, LinkGraph, load_graph, path_exists
+from linkrank.operators.sizing import Sized
+from linkrank.plans.topic_search import HITS, LINK_SHARE, LinkGraph, expand, load_graph, path_exists
 from linkrank.plans.topic_search import topic_search as plan_topic_search
 from linkrank.session import cut_lineage, scratch_path
 from linkrank.sinks import text as sinks
@@ -177,8 +179,13 @@ def in_neighbors(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM)
     return search.in_neighbors(g.edges, search.root_set(g.titles.titles, term))
 
 
+def _expanded(g: LinkGraph, term: str) -> tuple[LinkGraph, Sized]:
+    g = g.materialized()
+    return g, expand(g.edges, g.titles.titles, term)[1]
+
+
 def _base(g: LinkGraph, term: str) -> DataFrame:
-    return search.base_set(g.edges, search.root_set(g.titles.titles, term))
+    return _expanded(g, term)[1].frame
 
 
 def base_set(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
@@ -188,12 +195,13 @@ def base_set(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) ->
 
 def induced_subgraph(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Links with both ends in the term's base set."""
-    g = link_graph(spark, tables_dir)
-    return graph_ops.induced_subgraph(g.edges, _base(g, term))
+    g, base = _expanded(link_graph(spark, tables_dir), term)
+    return graph_ops.induced_subgraph(g.edges, base.for_join())
 
 
 def _shares(g: LinkGraph, term: str) -> DataFrame:
-    return link_share(g.edges, g.dangling, _base(g, term))
+    g, base = _expanded(g, term)
+    return link_share(g.edges, g.dangling, base.for_join())
 
 
 def link_share_scores(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
@@ -222,9 +230,8 @@ def top_k_authorities(spark: SparkSession, tables_dir: str, term: str = DEFAULT_
 
 def link_share_outside_base(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Scored pages outside the base set: ``id, title, links_into_base, score``."""
-    g = link_graph(spark, tables_dir)
-    base = _base(g, term)
-    outside = _shares(g, term).join(base, "id", "left_anti")
+    g, base = _expanded(link_graph(spark, tables_dir), term)
+    outside = link_share(g.edges, g.dangling, base.for_join()).join(base.for_join(), "id", "left_anti")
     labels = search.titled(g.titles.titles, g.titles.count()).join(outside.select("id"), "id", "left_semi")
     return outside.join(labels, "id", "left").select(
         "id", "title", F.col("links").alias("links_into_base"), "score"
@@ -232,9 +239,8 @@ def link_share_outside_base(spark: SparkSession, tables_dir: str, term: str = DE
 
 
 def _hits_inputs(g: LinkGraph, term: str) -> tuple[DataFrame, DataFrame]:
-    base = cut_lineage(_base(g, term))
-    graph = cut_lineage(weighted_edges(graph_ops.induced_subgraph(g.edges, base)))
-    return base, graph
+    g, base = _expanded(g, term)
+    return base.frame, prepare_hits_graph(g.edges, base)
 
 
 def authority_step(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
@@ -258,8 +264,8 @@ def hits(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, iterati
 
 def hits_converged(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """``id, authority, hub, rounds``: HITS run until the scores stop changing."""
-    g = link_graph(spark, tables_dir)
-    return run_hits_converged(g.edges, _base(g, term))
+    g, base = _expanded(link_graph(spark, tables_dir), term)
+    return run_hits_converged(g.edges, base.frame)
 
 
 def topic_search_hits_rows(g: LinkGraph, term: str) -> DataFrame:
@@ -279,7 +285,7 @@ def hits_top_pages(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TER
 
 def global_hits(spark: SparkSession, tables_dir: str, iterations: int = ROUNDS) -> DataFrame:
     """``id, authority, hub`` over the whole link graph."""
-    g = link_graph(spark, tables_dir)
+    g = link_graph(spark, tables_dir).materialized()
     nodes = cut_lineage(graph_ops.graph_nodes(g.links.adjacency, g.edges))
     graph = cut_lineage(weighted_edges(g.edges))
     return hits_on_graph(graph, nodes, (), iterations)
@@ -325,9 +331,10 @@ def write_root_set(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TER
 def write_base_set(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, out: str | None = None) -> DataFrame:
     """Write BaseSet; return its lines."""
     out = _search_out(spark, out)
-    g = link_graph(spark, tables_dir)
-    if search.has_matches(search.root_set(g.titles.titles, term)):
-        sinks.write_base_set(_base(g, term), out)
+    g = link_graph(spark, tables_dir).materialized()
+    root, base = expand(g.edges, g.titles.titles, term)
+    if not root.empty:
+        sinks.write_base_set(base.frame, out)
     return _written(spark, out, sinks.BASE_SET)
 
 

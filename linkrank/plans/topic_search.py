@@ -23,6 +23,7 @@ from linkrank.operators.graph import dangling_nodes, to_edges
 from linkrank.operators.ordering import rank_desc
 from linkrank.operators.scoring import ROUNDS, hits, link_share
 from linkrank.operators.search import attach_titles, base_set, has_matches, root_set, titled
+from linkrank.operators.sizing import Sized, sized
 from linkrank.session import cut_lineage
 from linkrank.sinks.text import (
     AUTHORITY_SCORES,
@@ -65,13 +66,18 @@ class LinkGraph:
             self._dangling = dangling_nodes(self.links.adjacency)
         return self._dangling
 
+    _materialized: bool = field(default=False, repr=False)
+
     def materialized(self) -> LinkGraph:
         """The same graph with edges and dangling ids written once to the checkpoint folder.
 
-        For jobs that search the graph many times (a request stream), so the
-        link lines are parsed once rather than per search.
+        A search reads the links three or four times; materialising them
+        parses every link line once and turns later reads into scans of two
+        integer columns.
         """
-        return LinkGraph(self.links, self.titles, cut_lineage(self.edges), cut_lineage(self.dangling))
+        if self._materialized:
+            return self
+        return LinkGraph(self.links, self.titles, cut_lineage(self.edges), cut_lineage(self.dangling), True)
 
 
 def load_graph(
@@ -156,16 +162,33 @@ def rank_link_share(shares: DataFrame, titles: TitleTable) -> DataFrame:
     )
 
 
+def expand(edges: DataFrame, titles: DataFrame, term: str) -> tuple[Sized, Sized]:
+    """The root set (``id, title``) and base set (``id``) of ``term``, materialised and counted.
+
+    Each set is broadcast into the next join over the links only when its
+    row count is under the broadcast bound.
+    """
+    root = sized(root_set(titles, term))
+    base = sized(base_set(edges, root.for_join()))
+    return root, base
+
+
 def topic_search(graph: LinkGraph, term: str, method: str = LINK_SHARE, iterations: int = ROUNDS) -> TopicSearchResult:
-    """Plan one topic search over ``graph`` for ``term``."""
-    root = root_set(graph.titles.titles, term)
-    base = base_set(graph.edges, root)
+    """Plan one topic search over ``graph`` for ``term``.
+
+    The links are parsed once; the root and base sets are materialised and
+    counted so that each join over the links broadcasts them when they are
+    small and shuffles when they are not.
+    """
+    graph = graph.materialized()
+    root_sized, base_sized = expand(graph.edges, graph.titles.titles, term)
+    root, base = root_sized.frame, base_sized.frame
     if method == LINK_SHARE:
-        shares = link_share(graph.edges, graph.dangling, base)
+        shares = link_share(graph.edges, graph.dangling, base_sized.for_join())
         scores = shares.select("id", F.col("score").alias("authority"), F.col("score").alias("hub"))
         ranked = rank_link_share(shares, graph.titles)
     elif method == HITS:
-        scores = hits(graph.edges, base, iterations=iterations)
+        scores = hits(graph.edges, base_sized.frame, iterations=iterations)
         ranked = attach_titles(titled(scores, graph.titles.count()), graph.titles.titles).select(
             "id", "title", "authority", "hub"
         )
@@ -205,15 +228,13 @@ def search_link_share(titles: DataFrame, edges: DataFrame, dangling: DataFrame,
     For graphs that come as ready ``(id, title)``, ``(src, dst)`` and
     dangling ``(id)`` frames rather than as line files.
     """
-    root = root_set(titles, term)
-    base = base_set(edges, root)
-    shares = link_share(edges, dangling, base)
+    _, base = expand(edges, titles, term)
+    shares = link_share(edges, dangling, base.for_join())
     return attach_titles(shares.select("id", "score"), titles).select("id", "title", "score")
 
 
 def search_hits(titles: DataFrame, edges: DataFrame, term: str, iterations: int = ROUNDS) -> DataFrame:
     """HITS over a prepared graph: ``id, title, authority, hub`` per base page with a title."""
-    root = root_set(titles, term)
-    base = base_set(edges, root)
-    scores = hits(edges, base, iterations=iterations)
+    _, base = expand(edges, titles, term)
+    scores = hits(edges, base.frame, iterations=iterations)
     return attach_titles(scores, titles).select("id", "title", "authority", "hub")

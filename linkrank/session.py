@@ -35,11 +35,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Reliable checkpoints survive the loss of an executor, unlike local ones.
-    The checkpointed plan keeps its output partitioning, so a later join on the
-    same keys does not shuffle it again.
+    The table survives the loss of any executor (unlike a local checkpoint),
+    is computed by exactly one job (an RDD checkpoint of an uncached plan
+    computes it twice), and gives the planner true sizes for later joins.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
