@@ -37,6 +37,8 @@ _ID_TOKEN = r"^[+-]?[0-9]+$"
 # The pattern never repeats a group, so it scans a 60 kB line in linear time
 # without deep regex recursion.
 _BAD_TARGET_FIELD = r"[^0-9+ -]|[+-](?![0-9])|[0-9+-][+-]"
+# Digit runs long enough to overflow a signed 64-bit id.
+_LONG_DIGIT_RUN = r"[0-9]{19}"
 
 
 def is_blank(line: Column) -> Column:
@@ -60,14 +62,28 @@ def parse_id(token: Column) -> Column:
 
 
 def target_ids(targets: Column) -> Column:
-    """Target ids in line order, duplicates kept; null entries mark bad tokens."""
-    tokens = F.filter(F.split(targets, " "), lambda t: t != F.lit(""))
-    return F.transform(tokens, lambda t: t.try_cast("bigint"))
+    """Target ids in line order, duplicates kept; null entries mark bad tokens.
+
+    The trimmed text is split on runs of spaces (on single spaces, the fast
+    path, when it holds no double space) and the token array is cast as a
+    whole, which stays inside generated code (no per-element lambda).
+    """
+    trimmed = F.trim(targets, F.lit(" "))
+    tokens = F.when(trimmed.contains("  "), F.split(trimmed, " +")).otherwise(F.split(trimmed, " "))
+    return F.when(trimmed == F.lit(""), F.array().cast("array<bigint>")).otherwise(
+        tokens.try_cast("array<bigint>")
+    )
 
 
 def targets_malformed(targets: Column, ids: Column) -> Column:
-    """True when some target token is not a valid id (shape or 64-bit range)."""
-    return targets.rlike(_BAD_TARGET_FIELD) | F.exists(ids, lambda x: x.isNull())
+    """True when some target token is not a valid id (shape or 64-bit range).
+
+    Only a run of 19 or more digits can leave the 64-bit range, so the
+    per-element null test runs for such lines alone.
+    """
+    return targets.rlike(_BAD_TARGET_FIELD) | (
+        targets.rlike(_LONG_DIGIT_RUN) & F.exists(ids, lambda x: x.isNull())
+    )
 
 
 def classify_line(line: Column) -> dict[str, Column]:

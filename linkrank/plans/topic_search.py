@@ -73,11 +73,15 @@ class LinkGraph:
 
         A search reads the links three or four times; materialising them
         parses every link line once and turns later reads into scans of two
-        integer columns.
+        integer columns.  One table holds both: a line without targets is a
+        row with a null target, which marks its source as dangling.
         """
         if self._materialized:
             return self
-        return LinkGraph(self.links, self.titles, cut_lineage(self.edges), cut_lineage(self.dangling), True)
+        ends = cut_lineage(self.links.link_ends)
+        edges = ends.where(F.col("dst").isNotNull()).select("src", "dst")
+        dangling = ends.where(F.col("dst").isNull()).select(F.col("src").alias("id")).distinct()
+        return LinkGraph(self.links, self.titles, edges, dangling, True)
 
 
 def load_graph(

@@ -22,9 +22,23 @@ from linkrank.session import cut_lineage
 LINE_COLUMNS = ("file", "line_no", "line")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Parsing is CPU-bound per byte, and a small table stored as one file with
+    a couple of row groups would otherwise be parsed by a couple of tasks.
+    A large input already has more splits than cores and is left alone, so
+    the raw text is never shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet line table with columns ``file``, ``line_no``, ``line``."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:

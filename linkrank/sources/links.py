@@ -50,6 +50,21 @@ class ParsedLinks:
         """One row per malformed line: ``file, line_no, line, reason``."""
         return self.classified.where(F.col("status") == MALFORMED).select(*QUARANTINE_COLUMNS)
 
+    @property
+    def link_ends(self) -> DataFrame:
+        """``src, dst`` per link, plus a ``dst = null`` row per line without targets.
+
+        Built by one projection and one explode with no filter: blank and
+        malformed lines explode to nothing.  A filter on the line's status
+        would be pushed into the scan and evaluate the parse twice.
+        """
+        parsed = F.col("status") == PARSED
+        targets = F.when(
+            parsed,
+            F.when(F.size("dsts") == 0, F.array(F.lit(None).cast("bigint"))).otherwise(F.col("dsts")),
+        )
+        return self.classified.select(F.col("src"), F.explode(targets).alias("dst"))
+
     @property
     def blank(self) -> DataFrame:
         """The blank lines, which carry no data."""
