@@ -110,9 +110,14 @@ def link_counts(edges: DataFrame, dangling: DataFrame, base: DataFrame, by: Sequ
 
 
 def link_share(edges: DataFrame, dangling: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The link share ``*by, id, links, score``; score is null when no link enters the base set."""
+    """The link share ``*by, id, links, score``; score is null when no link enters the base set.
+
+    The counts feed both the rows and their totals, so they are materialised
+    once rather than joined against the links twice.  Totals are one row per
+    group and are broadcast back.
+    """
     by = list(by)
-    counts = link_counts(edges, dangling, base, by)
+    counts = cut_lineage(link_counts(edges, dangling, base, by))
     totals = counts.groupBy(*by).agg(F.sum("links").alias("__total"))
     joined = counts.join(F.broadcast(totals), by) if by else counts.crossJoin(F.broadcast(totals))
     score = F.when(F.col("__total") != 0, F.col("links") / F.col("__total"))

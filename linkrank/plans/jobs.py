@@ -27,7 +27,7 @@ from linkrank.operators.scoring import authority_step as authority_update
 from linkrank.operators.scoring import hits_converged as run_hits_converged
 from linkrank.operators.scoring import hub_step as hub_update
 from linkrank.plans import batch_search
-from linkrank.operators.sizing import Sized
+from linkrank.operators.sizing import Sized, sized
 from linkrank.plans.topic_search import HITS, LINK_SHARE, LinkGraph, expand, load_graph, path_exists
 from linkrank.plans.topic_search import topic_search as plan_topic_search
 from linkrank.session import cut_lineage, scratch_path
@@ -384,7 +384,7 @@ def root_set_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def base_set_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term, id`` base sets for every distinct requested term."""
-    g = link_graph(spark, tables_dir)
+    g = link_graph(spark, tables_dir).materialized()
     return batch_search.term_base_sets(g, batch_search.term_roots(g, _terms(spark, tables_dir)))
 
 
@@ -419,9 +419,10 @@ def approx_most_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_base_set_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated base-set size per distinct requested term."""
-    g = link_graph(spark, tables_dir)
+    g = link_graph(spark, tables_dir).materialized()
     terms = _terms(spark, tables_dir)
-    return approx.approx_base_set_sizes(g.edges, batch_search.term_roots(g, terms), terms)
+    roots = sized(batch_search.term_roots(g, terms).select("term", "id"))
+    return approx.approx_base_set_sizes(g.edges, roots.for_join(), terms)
 
 
 # ---------------------------------------------------------------- streams
