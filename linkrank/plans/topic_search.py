@@ -137,6 +137,8 @@ class TopicSearchResult:
             raise FileExistsError(f"output folder already exists: {', '.join(existing)}")
         write_root_set(self.root, out)
         write_base_set(self.base, out)
+        # Both score folders and the caller read the ranking: compute it once.
+        self.ranked = cut_lineage(self.ranked)
         if self.method == LINK_SHARE:
             labelled = self.ranked.select("id", "title", F.col("score").alias("authority"), F.col("score").alias("hub"))
         else:
