@@ -207,16 +207,18 @@ def hits_on_graph(
 
 def hits(
     edges: DataFrame,
-    base: DataFrame,
+    base: DataFrame | Sized,
     by: Sequence[str] = (),
     iterations: int = ROUNDS,
     rounds_per_cut: int = ROUNDS_PER_CUT,
 ) -> DataFrame:
     """HITS on the links with both ends in ``base``: ``*by, id, authority, hub``.
 
-    A page that receives nothing, or whose vector sums to 0, scores 0.0.
+    ``base`` holds the ``*by, id`` columns, or is an already materialised and
+    counted set.  A page that receives nothing, or whose vector sums to 0,
+    scores 0.0.
     """
-    nodes = sized(base.select(*by, "id"))
+    nodes = base if isinstance(base, Sized) else sized(base.select(*by, "id"))
     graph = prepare_hits_graph(edges, nodes, by)
     return hits_on_graph(graph, nodes.frame, by, iterations, rounds_per_cut)
 

@@ -194,7 +194,7 @@ def topic_search(graph: LinkGraph, term: str, method: str = LINK_SHARE, iteratio
         scores = shares.select("id", F.col("score").alias("authority"), F.col("score").alias("hub"))
         ranked = rank_link_share(shares, graph.titles)
     elif method == HITS:
-        scores = hits(graph.edges, base_sized.frame, iterations=iterations)
+        scores = hits(graph.edges, base_sized, iterations=iterations)
         ranked = attach_titles(titled(scores, graph.titles.count()), graph.titles.titles).select(
             "id", "title", "authority", "hub"
         )
@@ -242,5 +242,5 @@ def search_link_share(titles: DataFrame, edges: DataFrame, dangling: DataFrame,
 def search_hits(titles: DataFrame, edges: DataFrame, term: str, iterations: int = ROUNDS) -> DataFrame:
     """HITS over a prepared graph: ``id, title, authority, hub`` per base page with a title."""
     _, base = expand(edges, titles, term)
-    scores = hits(edges, base.frame, iterations=iterations)
+    scores = hits(edges, base, iterations=iterations)
     return attach_titles(scores, titles).select("id", "title", "authority", "hub")
