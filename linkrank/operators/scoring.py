@@ -1,11 +1,11 @@
 """Scoring operators: link share and HITS.
 
-**Link share** is what the original job emits: for a base set ``B``,
+**Link share**: for a base set ``B``,
 ``share(v) = c(v) / sum(c)`` with ``c(v)`` the number of links from ``v``
 into ``B`` (duplicates and self-links counted).  Dangling members of ``B`` get
 a row of 0.  It is a closed form, so it is one aggregation, not a loop.
 
-**HITS** (Kleinberg 1999) with the original parameters: every base page
+**HITS** (Kleinberg 1999) with sum normalisation: every base page
 starts at hub 1.0, then for a number of rounds ``a(d) = sum h(s)`` over links
 ``s -> d`` inside ``B`` and ``h(s) = sum a(d)`` with the new authorities, each
 vector divided by its sum (L1).  Vectors are sparse ``(*by, id, score)`` rows;
@@ -125,7 +125,7 @@ def link_share(edges: DataFrame, dangling: DataFrame, base: DataFrame, by: Seque
 
 
 def link_share_scores(edges: DataFrame, dangling: DataFrame, base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The original job's two outputs, which are equal: ``*by, id, authority, hub``."""
+    """The link share in both score columns: ``*by, id, authority, hub``."""
     shares = link_share(edges, dangling, base, by)
     return shares.select(*by, "id", F.col("score").alias("authority"), F.col("score").alias("hub"))
 

@@ -205,7 +205,7 @@ def _shares(g: LinkGraph, term: str) -> DataFrame:
 
 
 def link_share_scores(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
-    """``id, authority, hub``: the original job's scores (both columns equal)."""
+    """``id, authority, hub``: the link share, reported in both columns."""
     shares = _shares(link_graph(spark, tables_dir), term)
     return shares.select("id", F.col("score").alias("authority"), F.col("score").alias("hub"))
 

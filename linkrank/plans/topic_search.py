@@ -6,7 +6,7 @@ title path, term and output path in, four text folders out.
 
 Two scoring methods:
 
-* ``'link_share'`` reproduces the original job's numbers: each page's share
+* ``'link_share'`` scores each page by its share
   of the links into the base set (authority and hub columns are equal);
 * ``'hits'`` computes real HITS hub and authority scores on the base set.
 """

@@ -3,7 +3,7 @@
 Two physical forms are accepted:
 
 * a line table (Parquet) that already holds ``file``, ``line_no`` and ``line``;
-* plain text files, one record per line, as the original job read them.
+* plain text files, one record per line.
 
 Text files are numbered per file on the executors.  Spark packs file splits
 by size, not by file order, so the line number of a row is rebuilt from the

@@ -1,4 +1,4 @@
-"""The command-line job over plain text files, the form the original job read."""
+"""The command-line job over plain text files."""
 
 from __future__ import annotations
 
@@ -21,8 +21,8 @@ def test_text_files_end_to_end(spark, tmp_path):
     titles = tmp_path / "titles"
     links.mkdir()
     titles.mkdir()
-    # second sample of the original job, split over two files each, with a
-    # blank line and a malformed line added
+    # a seven-page graph split over two files each, with a blank line and a
+    # malformed line added
     (links / "a.txt").write_text("1: 2 3 4\n2: 1 3 4\n\n3: 2\n")
     (links / "b.txt").write_text("4:\n5: 5\n6: 7\n7: 6\n1: x")
     (titles / "a.txt").write_text("a\nb\nc\n")

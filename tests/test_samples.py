@@ -1,4 +1,4 @@
-"""Golden results on the two small sample graphs of the original job.
+"""Golden results on two small sample graphs.
 
 Link shares follow from the closed form c(v) / sum(c); HITS values from 25
 rounds of the L1-normalised update, rounded to 6 places.
