@@ -8,6 +8,8 @@ library never invents a machine-local folder of its own.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +42,57 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The table survives the loss of any executor (unlike a local checkpoint),
     is computed by exactly one job (an RDD checkpoint of an uncached plan
     computes it twice), and gives the planner true sizes for later joins.
+    It is removed when the Python process ends, as results may read it until then.
     """
+    return _write(df, _AT_EXIT)
+
+
+def _write(df: DataFrame, made: dict[str, SparkSession]) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
+    made[path] = spark
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process made, on whatever file system holds it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+class Scratch:
+    """Tables that one job needs only for a while, such as the vectors of earlier rounds.
+
+    ``cut`` materialises a frame; ``close`` deletes every table made so far
+    except those behind the frames named in ``keep``, which live on until the
+    process ends.
+    """
+
+    def __init__(self) -> None:
+        self._made: list[tuple[str, SparkSession, DataFrame]] = []
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        made: dict[str, SparkSession] = {}
+        frame = _write(df, made)
+        self._made += [(path, spark, frame) for path, spark in made.items()]
+        return frame
+
+    def close(self, *keep: DataFrame) -> None:
+        for path, spark, frame in self._made:
+            if any(frame is kept for kept in keep):
+                _AT_EXIT[path] = spark
+            else:
+                _remove(spark, path)
+        self._made = []
+
+
+_AT_EXIT: dict[str, SparkSession] = {}
+
+
+@atexit.register
+def _remove_at_exit() -> None:
+    for path, spark in _AT_EXIT.items():
+        # The session may have ended first, and its JVM with it.
+        with contextlib.suppress(Exception):
+            _remove(spark, path)
