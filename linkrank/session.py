@@ -36,6 +36,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/linkrank-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder path for files that are removed when the Python process ends."""
+    path = scratch_path(spark, purpose)
+    _AT_EXIT[path] = spark
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
