@@ -6,14 +6,12 @@ form feed and carriage return; a null text has none.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WHITE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "#*$%&|<>"  # none has a meaning inside a character class
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Shares that classifiers learn from; see ``shares``.
 SHARES = ["words", "word_length", "symbols", "dup_lines", "repeat_words", "distinct_words", "capitals", "shouts"]
@@ -25,8 +23,8 @@ def n_words(text: Column) -> Column:
 
 
 def _count(text: Column, characters: str) -> Column:
-    """How often the characters occur in the text."""
-    return (F.char_length(text) - F.char_length(F.translate(text, characters, ""))).cast("long")
+    """How many characters of a regular expression's class the text has."""
+    return (F.char_length(text) - F.char_length(F.regexp_replace(text, f"[{characters}]+", ""))).cast("long")
 
 
 def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -40,8 +38,8 @@ def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     # Each step is used more than once in the next, so Spark keeps it as a column of its own.
     step = docs.select(F.struct(*(F.col(f"`{c}`") for c in own)).alias("row"), whole.alias("t"))
-    words = F.array_remove(F.split(F.translate("t", _WHITE[1:], " " * 5), " "), "")
-    lines = F.filter(F.split("t", "\n"), lambda x: F.char_length(F.translate(x, _WHITE, "")) > 0)
+    words = F.array_remove(F.split("t", r"[\x20\x09-\x0D]+"), "")
+    lines = F.filter(F.split("t", "\n"), lambda x: F.btrim(x, F.lit(_WHITE)) != "")
     step = step.select("row", "t", words.alias("w"), lines.alias("l"))
     runs = F.when(
         F.size("w") >= 3, F.transform(F.slice("w", 1, F.size("w") - 2), lambda x, i: F.xxhash64(x, F.get("w", i + 1), F.get("w", i + 2)))
@@ -49,12 +47,12 @@ def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
     step = step.select(
         "row",
         F.size("w").cast("long").alias("n_words"),
-        F.char_length(F.translate("t", _WHITE, "")).cast("long").alias("word_chars"),
+        F.char_length(F.array_join("w", "")).cast("long").alias("word_chars"),
         _count(F.col("t"), SYMBOLS).alias("n_symbols"),
         (F.size("l") - F.size(F.array_distinct("l"))).cast("long").alias("n_dup_lines"),
         F.size("l").cast("long").alias("n_lines"),
         F.size(F.array_distinct("w")).cast("long").alias("n_distinct_words"),
-        _count(F.col("t"), string.ascii_uppercase).alias("n_capitals"),
+        _count(F.col("t"), "A-Z").alias("n_capitals"),
         _count(F.col("t"), "!").alias("n_shouts"),
         runs.alias("runs"),
     )
@@ -69,7 +67,9 @@ def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     step = step.select("row", *counts, F.sort_array(F.transform(twice, lambda x: x.i)).alias("at"))
     covered = F.aggregate(F.transform("at", lambda i, j: F.least(F.lit(3), F.coalesce(F.get("at", j + 1) - i, F.lit(3)))), F.lit(0).cast("long"), lambda a, x: a + x)
-    return step.select(*(F.col("row").getField(c).alias(c) for c in own), F.struct(*counts, covered.alias("n_repeat_words")).alias("stats"))
+    # A filter on the stats stays above explode; pushed below, it would hold every step many times over.
+    found = step.select("row", F.explode(F.array(F.struct(*counts, covered.alias("n_repeat_words")))).alias("stats"))
+    return found.select(*(F.col("row").getField(c).alias(c) for c in own), "stats")
 
 
 def shares(stats: str = "stats") -> list[Column]:
