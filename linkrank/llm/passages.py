@@ -122,15 +122,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch()
     rows = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_paragraphs, "key long, content long, doc_id long, at int, many boolean")
+    # Paragraphs overlap within their own document, so only keys that two documents share count.
     by_key, by_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
+    across = lambda w: F.min("doc_id").over(w) != F.max("doc_id").over(w)
     seen = rows.select(
-        "*", (F.min("content").over(by_key) != F.max("content").over(by_key)).alias("mixed"), (F.count("*").over(by_content) > 1).alias("again")
+        "*", ((F.min("content").over(by_key) != F.max("content").over(by_key)) & across(by_key)).alias("mixed"), across(by_content).alias("again")
     )
     met = scratch.cut(seen.where("mixed or again or many"))
 
-    # Different words under one key: compare with the paragraph that comes first.
-    first = met.where("mixed").groupBy("key").agg(F.min_by("content", F.struct("doc_id", "at")).alias("other"))
-    links = scratch.cut(met.where("mixed").join(first, "key").where("content != other").select("content", "other").distinct())
+    # Different words under one key: compare with the paragraph that comes first, unless its document has both.
+    contents = met.where("mixed").groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"))
+    first = contents.groupBy("key").agg(F.min(F.struct("doc_id", "content")).alias("first"))
+    compared = contents.join(first, "key").where("doc_id != first.doc_id")
+    links = scratch.cut(compared.select("content", F.col("first.content").alias("other")).distinct())
     ends = links.select("content").union(links.select("other")).distinct()
     places = met.join(ends, "content").groupBy("content").agg(F.min(F.struct("doc_id", "at")).alias("p"))
     wanted = places.groupBy(F.col("p.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("p.at").alias("at"), "content")).alias("wanted"))
