@@ -30,8 +30,8 @@ EMPTY_SOURCE = "empty_source"
 BAD_SOURCE = "bad_source"
 BAD_TARGET = "bad_target"
 
-# One id token: an optional sign, then ASCII digits.
-_ID_TOKEN = r"^[+-]?[0-9]+$"
+# One id token: an optional sign, then ASCII digits (\z, as $ also matches before a final line end).
+_ID_TOKEN = r"^[+-]?[0-9]+\z"
 # A target field is malformed when it holds a character that can be in no
 # token, a sign that is not followed by a digit, or a sign inside a token.
 # The pattern never repeats a group, so it scans a 60 kB line in linear time
@@ -43,7 +43,7 @@ _LONG_DIGIT_RUN = r"[0-9]{19}"
 
 def is_blank(line: Column) -> Column:
     """True for an empty line or a line of spaces only."""
-    return line.rlike("^ *$")
+    return line.rlike(r"^ *\z")
 
 
 def source_text(line: Column) -> Column:

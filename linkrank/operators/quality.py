@@ -147,7 +147,7 @@ def duplicate_titles(titles: DataFrame) -> DataFrame:
 
 def titled_pages_without_line(titles: DataFrame, adjacency: DataFrame, edges: DataFrame) -> DataFrame:
     """Titled ids that are no line's source: ``id, title, in_links``."""
-    sources = adjacency.select(F.col("src").alias("id"))
+    sources = adjacency.select(F.col("src").alias("id")).distinct()  # one page may be the source of many lines
     lonely = titles.join(sources, "id", "left_anti")
     in_counts = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links"))
     return lonely.join(in_counts, "id", "left").select(
@@ -164,14 +164,13 @@ def most_linked_pages(edges: DataFrame, titles: DataFrame, title_count: DataFram
     """The ``k`` most-linked targets: ``position, id, title, in_links, sources``.
 
     Ordered by in-links descending, then id; the head is a bounded top-k, so
-    only ``k`` rows per task are shuffled for the final order.
+    only ``k`` rows per task are shuffled for the final order, and distinct sources
+    are counted for those pages alone.
     """
-    per_target = edges.groupBy(F.col("dst").alias("id")).agg(
-        F.count(F.lit(1)).alias("in_links"),
-        F.count_distinct("src").alias("sources"),
-    )
     order = [F.col("in_links").desc(), F.col("id").asc()]
-    head = per_target.orderBy(*order).limit(k)
+    top = in_link_counts(edges).orderBy(*order).limit(k)
+    into_top = edges.join(F.broadcast(top.withColumnRenamed("id", "dst")), "dst")
+    head = into_top.groupBy(F.col("dst").alias("id"), "in_links").agg(F.count_distinct("src").alias("sources"))
     head_titles = titled(titles.select("id", "title"), title_count).join(
         head.select("id"), "id", "left_semi"
     )
@@ -222,9 +221,7 @@ def graph_summary(
     row = lines.crossJoin(pairs).crossJoin(nodes).crossJoin(titles)
     return row.select(
         "link_lines",
-        "blank_lines",
-        "malformed_lines",
-        "adjacency_rows",
+        *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("blank_lines", "malformed_lines", "adjacency_rows")),
         "links",
         "distinct_links",
         "self_links",

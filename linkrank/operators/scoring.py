@@ -195,10 +195,12 @@ def hits_on_graph(
     auth = None
     for done in range(1, iterations + 1):
         auth = _raw_authority(graph, hubs, by, small)
+        if done == iterations:  # both vectors are results: hubs start from the written one
+            auth = cut_lineage(auth)
         hubs = _raw_hub(graph, auth, by, small)
         if done % rounds_per_cut == 0 or done == iterations:
             if done == iterations:
-                auth = normalize_scores(cut_lineage(auth), by)
+                auth = normalize_scores(auth, by)
             hubs = normalize_scores(cut_lineage(hubs), by)
     if auth is None:
         return _finish(base, base.select(*by, "id", F.lit(0.0).alias("score")).limit(0), hubs, by)

@@ -28,7 +28,7 @@ from linkrank.operators.scoring import hits_converged as run_hits_converged
 from linkrank.operators.scoring import hub_step as hub_update
 from linkrank.plans import batch_search
 from linkrank.operators.sizing import Sized, sized
-from linkrank.plans.topic_search import HITS, LINK_SHARE, LinkGraph, expand, load_graph, path_exists
+from linkrank.plans.topic_search import HITS, LINK_SHARE, LinkGraph, expand, load_graph, path_exists, refuse_existing
 from linkrank.plans.topic_search import topic_search as plan_topic_search
 from linkrank.session import cut_lineage, scratch_path
 from linkrank.sinks import text as sinks
@@ -341,6 +341,7 @@ def write_base_set(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TER
 def write_authority_scores(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, out: str | None = None) -> DataFrame:
     """Write the link-share AuthorityScores and HubScores; return the authority lines."""
     out = _search_out(spark, out)
+    refuse_existing(spark, [f"{out}/{name}" for name in (sinks.AUTHORITY_SCORES, sinks.HUB_SCORES)])
     result = plan_topic_search(link_graph(spark, tables_dir), term, LINK_SHARE)
     if result.has_matches():
         labelled = result.ranked.select("id", "title", F.col("score").alias("authority"), F.col("score").alias("hub"))
@@ -352,6 +353,7 @@ def write_authority_scores(spark: SparkSession, tables_dir: str, term: str = DEF
 def write_hits_hub_scores(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, out: str | None = None) -> DataFrame:
     """Write the HITS HubScores and AuthorityScores; return the hub lines."""
     out = _search_out(spark, out)
+    refuse_existing(spark, [f"{out}/{name}" for name in (sinks.AUTHORITY_SCORES, sinks.HUB_SCORES)])
     result = plan_topic_search(link_graph(spark, tables_dir), term, HITS)
     if result.has_matches():
         scored = cut_lineage(result.ranked)

@@ -14,7 +14,9 @@ Two scoring methods:
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +86,23 @@ class LinkGraph:
         return LinkGraph(self.links, self.titles, edges, dangling, True)
 
 
+class FileGraph(LinkGraph):
+    """A graph whose links and titles are read from files, each when it is first used."""
+
+    def __init__(self, links: Callable[[], ParsedLinks], titles: Callable[[], TitleTable]) -> None:
+        self._read_links, self._read_titles = links, titles
+        self._edges = self._dangling = None
+        self._materialized = False
+
+    @cached_property
+    def links(self) -> ParsedLinks:
+        return self._read_links()
+
+    @cached_property
+    def titles(self) -> TitleTable:
+        return self._read_titles()
+
+
 def load_graph(
     spark: SparkSession,
     link_path: str | list[str],
@@ -92,9 +111,9 @@ def load_graph(
     title_format: str | None = None,
 ) -> LinkGraph:
     """Read link and title files (text or Parquet line tables)."""
-    return LinkGraph(
-        links=read_adjacency(spark, link_path, link_format),
-        titles=read_titles(spark, title_path, title_format),
+    return FileGraph(
+        links=lambda: read_adjacency(spark, link_path, link_format),
+        titles=lambda: read_titles(spark, title_path, title_format),
     )
 
 
@@ -123,18 +142,17 @@ class TopicSearchResult:
         """Write RootSet, BaseSet, AuthorityScores and HubScores under ``out``.
 
         When no title matches, reports it on stderr, writes nothing and
-        returns False.  Fails before writing anything if any of the four
-        folders exists.  Malformed link lines go to ``out/Quarantine`` (or
+        returns False.  Fails before writing anything if any of the folders exists.  Malformed link lines go to ``out/Quarantine`` (or
         ``quarantine_path``; ``False`` skips it).
         """
         spark = self.root.sparkSession
         if not self.has_matches():
-            print(f"The search term '{self.term}' was not found in our pages.", file=sys.stderr)
+            print(f"No title contains {self.term!r}; nothing was written.", file=sys.stderr)
             return False
         targets = [f"{out}/{name}" for name in (ROOT_SET, BASE_SET, AUTHORITY_SCORES, HUB_SCORES)]
-        existing = [path for path in targets if path_exists(spark, path)]
-        if existing:
-            raise FileExistsError(f"output folder already exists: {', '.join(existing)}")
+        if quarantine_path is not False:
+            targets.append(quarantine_path or f"{out}/{QUARANTINE}")
+        refuse_existing(spark, targets)
         write_root_set(self.root, out)
         write_base_set(self.base, out)
         # Both score folders and the caller read the ranking: compute it once.
@@ -146,11 +164,17 @@ class TopicSearchResult:
         write_authority_scores(labelled, out, "authority")
         write_hub_scores(labelled, out, "hub")
         if quarantine_path is not False:
-            target = quarantine_path or f"{out}/{QUARANTINE}"
-            self.quarantine.write.mode("errorifexists").parquet(target)
+            self.quarantine.write.mode("errorifexists").parquet(targets[-1])
         return True
 
 
+def refuse_existing(spark: SparkSession, paths: list[str]) -> None:
+    """Raise if any of the folders that a job is about to write exists."""
+    existing = [path for path in paths if path_exists(spark, path)]
+    if existing:
+        raise FileExistsError(f"output folder already exists: {', '.join(existing)}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Does ``path`` exist on its Hadoop file system?"""
     jvm = spark.sparkContext._jvm

@@ -24,7 +24,11 @@ def answer_batch(graph: LinkGraph, answers: str, k: int):
     """The ``foreachBatch`` function writing one batch of answers."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_topic_search(graph, batch, k), answers, batch_id)
+        batch.persist()  # else every use of the batch runs the de-duplication again
+        try:
+            write_batch(batch_topic_search(graph, batch, k), answers, batch_id)
+        finally:
+            batch.unpersist()
 
     return run
 

@@ -83,3 +83,22 @@ def test_long_line(spark):
     parsed = parse_link_lines(line_rows(spark, ["5: " + " ".join(targets)]))
     (row,) = parsed.adjacency.collect()
     assert row.src == 5 and len(row.dsts) == 20000 and row.dsts[:3] == [0, 1, 2]
+
+
+def test_line_ends_inside_a_line_are_no_digits_and_no_blanks(spark):
+    # Made-up lines that hold a stray line end.
+    from linkrank.functions.parsing import is_blank
+    from linkrank.sources.links import parse_link_lines
+
+    lines = ["12\r", "5\r: 3", "7: 3\r", "\r", " ", " ", "8: 9"]
+    rows = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file string, line_no bigint, line string")
+    assert [r.src for r in parse_link_lines(rows).adjacency.collect()] == [8]
+    assert [r.line for r in rows.where(is_blank(rows.line)).collect()] == [" "]
+
+
+def test_links_alone_need_no_titles(spark, tmp_path):
+    from linkrank.plans import jobs
+
+    rows = spark.createDataFrame([("f", 1, "1: 2 3")], "file string, line_no bigint, line string")
+    rows.write.parquet(str(tmp_path / "link_lines.parquet"))
+    assert jobs.to_edges(spark, str(tmp_path)).count() == 2
