@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-MOST = 3_000_000
+MOST = 1_500_000
 
 
 @cache

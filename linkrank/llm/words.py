@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _WHITE = np.zeros(256, bool)
 _WHITE[list(b" \t\n\x0b\x0c\r")] = True
