@@ -3,8 +3,8 @@
 Every document becomes its set of distinct n-grams.  Documents with equal sets
 form one class; only one of each class goes on.  Minima of the sets under many
 orders deal the classes into groups, so that similar sets meet: with the default
-``BANDS`` and ``ROWS`` a pair at the threshold of 0.8 misses its group about once
-in a million times, one at 0.85 once in a hundred million.  Within a group the
+``BANDS`` and ``ROWS`` a pair at the threshold of 0.8 misses its group about three
+times in a million, one at 0.85 once in a hundred million.  Within a group the
 comparison is exact.  The n-grams get one common order, the most
 frequent first; sets written in that order form a trie, whose walk counts the
 overlap of a shared path against all sets at once and leaves out a subtree when
