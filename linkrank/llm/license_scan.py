@@ -72,7 +72,7 @@ def notices(pages: DataFrame) -> DataFrame:
     longest = max(len(m) for _, m in models)
 
     def match(piece: str) -> tuple[float, str | None]:
-        tokens = set(_tokens(piece[: 1 << 16])) if len(piece) > 1 << 16 else set(_tokens(piece))
+        tokens = set(_tokens(piece))
         shared = tokens & weight.keys()
         # A cosine of s needs about s^2 of the piece's words to be in the template.
         if len(shared) < 2 or len(tokens) > 4 * longest:

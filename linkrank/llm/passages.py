@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.llm.columns import free_name
 from linkrank.llm.components import connected_components
 from linkrank.llm.words import mix, split_words
 from linkrank.session import Scratch
@@ -159,9 +160,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the passages cut out of ``text``, up to the next word; all rows and columns stay."""
-    name = "cuts"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "cuts")
     cuts = passages.groupBy(F.col("doc_id").alias("id" + name)).agg(F.sort_array(F.collect_set(F.struct("first_word", "end_word"))).alias(name))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,8 +27,8 @@ def _count(text: Column, characters: str) -> Column:
     return (F.char_length(text) - F.char_length(F.regexp_replace(text, f"[{characters}]+", ""))).cast("long")
 
 
-def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the column ``stats``: a struct of ``BASE`` and of the counts that ``shares`` needs.
+def with_text_stats(docs: DataFrame, text: str = "text", into: str = "stats") -> DataFrame:
+    """Adds the column ``into``: a struct of ``BASE`` and of the counts that ``shares`` needs.
 
     ``word_chars`` are the code points in words, ``n_symbols`` the characters of
     ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
@@ -69,7 +69,7 @@ def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.aggregate(F.transform("at", lambda i, j: F.least(F.lit(3), F.coalesce(F.get("at", j + 1) - i, F.lit(3)))), F.lit(0).cast("long"), lambda a, x: a + x)
     # A filter on the stats stays above explode; pushed below, it would hold every step many times over.
     found = step.select("row", F.explode(F.array(F.struct(*counts, covered.alias("n_repeat_words")))).alias("stats"))
-    return found.select(*(F.col("row").getField(c).alias(c) for c in own), "stats")
+    return found.select(*(F.col("row").getField(c).alias(c) for c in own), F.col("stats").alias(into))
 
 
 def shares(stats: str = "stats") -> list[Column]:
