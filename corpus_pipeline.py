@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import bpe, mixing, ngram_join, passages, quality_ranking
+from linkrank.llm.columns import free_name
 from linkrank.llm.queries import read_definition, table
 from linkrank.session import cut_lineage
 
@@ -13,14 +14,14 @@ from linkrank.session import cut_lineage
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality ranking rejects."""
     ranking = quality_ranking.learn_ranking(docs, table(spark, tables_dir, "labels"))
-    scored = quality_ranking.score_documents(docs, ranking)
-    return scored.where(F.col("score") >= quality_ranking.ACCEPTED).select(docs.columns)
+    score = free_name(docs, "score")
+    return quality_ranking.score_documents(docs, ranking, score).where(F.col(score) >= quality_ranking.ACCEPTED).drop(score)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = ngram_join.ngram_components(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, and those without an id."""
+    kept = ngram_join.ngram_components(docs).where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept"))
+    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept), "left_semi")
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
