@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.session import cut_lineage
+
 #: Short notices by SPDX identifier, as they stand in headers and licence files.
 TEMPLATES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
@@ -102,6 +104,7 @@ def scan_licences(found: DataFrame) -> DataFrame:
     null for a page's own.  Of several licences stated for a directory the most
     frequent holds, then the first by name.
     """
+    found = cut_lineage(found)  # read three times below; the pages are scanned once
     directory = F.regexp_extract("path", r"^(.*/)[^/]*$", 1)
     speaks = found.where(F.col("licence").isNotNull() & (F.col("titled") | F.col("path").rlike(LICENCE_FILE))).select(directory.alias("directory"), "licence")
     stated = speaks.where("directory != ''").groupBy("directory", "licence").count()
