@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.sizing import sized
+
 # Largest number of terms matched against the titles in one broadcast pass.
 MAX_TERMS_PER_PASS = 2000
 
@@ -118,3 +120,20 @@ def titled(df: DataFrame, title_count: DataFrame, id_col: str = "id") -> DataFra
 def has_matches(root: DataFrame) -> bool:
     """The no-match guard: does the root set hold any row?"""
     return not root.isEmpty()
+
+
+def related_pages(edges: DataFrame, page: int) -> DataFrame:
+    """Pages linked from the same pages as ``page``: ``id, shared_sources, similarity``.
+
+    ``similarity`` is the Jaccard similarity of the two sets of linking pages;
+    repeated links count once.  Only pages with a source in common give a row,
+    and ``page`` itself gives none.
+    """
+    own = sized(edges.where(F.col("dst") == page).select("src").distinct())
+    others = edges.where(F.col("dst") != page)
+    by_page = lambda links, name: links.groupBy(F.col("dst").alias("id")).agg(F.count_distinct("src").alias(name))
+    shared = sized(by_page(others.join(own.for_join(), "src", "left_semi"), "shared_sources"))
+    candidates = shared.for_join()
+    sources = by_page(others.join(candidates.select(F.col("id").alias("dst")), "dst", "left_semi"), "sources")
+    either = F.col("sources") + own.rows - F.col("shared_sources")
+    return sources.join(candidates, "id").select("id", "shared_sources", (F.col("shared_sources") / either).alias("similarity"))

@@ -28,11 +28,22 @@ from linkrank.operators.scoring import hits_converged as run_hits_converged
 from linkrank.operators.scoring import hub_step as hub_update
 from linkrank.plans import batch_search
 from linkrank.operators.sizing import Sized, sized
-from linkrank.plans.topic_search import HITS, LINK_SHARE, LinkGraph, expand, load_graph, path_exists, refuse_existing
+from linkrank.plans.topic_search import (
+    HITS,
+    LINK_SHARE,
+    QUARANTINE,
+    LinkGraph,
+    expand,
+    load_graph,
+    path_exists,
+    rank_link_share,
+    refuse_existing,
+)
 from linkrank.plans.topic_search import topic_search as plan_topic_search
 from linkrank.session import cut_lineage, scratch_path
 from linkrank.sinks import text as sinks
 from linkrank.sources.lines import read_line_table
+from linkrank.sources.links import parse_link_lines, updated_lines
 from linkrank.sources.requests import distinct_terms, read_requests
 from linkrank.sources.titles import number_titles
 
@@ -41,6 +52,7 @@ DEFAULT_TERM = "plou"
 LINK_LINES = "link_lines.parquet"
 TITLE_LINES = "title_lines.parquet"
 SEARCH_REQUESTS = "search_requests.parquet"
+LINK_UPDATES = "link_updates.parquet"
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -291,6 +303,39 @@ def global_hits(spark: SparkSession, tables_dir: str, iterations: int = ROUNDS)
     return hits_on_graph(graph, nodes, (), iterations)
 
 
+def related_pages(spark: SparkSession, tables_dir: str, page: int = 500) -> DataFrame:
+    """``id, title, shared_sources, similarity`` of pages linked from the same pages as ``page``."""
+    g = link_graph(spark, tables_dir).materialized()
+    related = cut_lineage(search.related_pages(g.edges, page))
+    labels = g.titles.titles.join(related.select("id"), "id", "left_semi")
+    return related.join(labels, "id", "left").select("id", "title", "shared_sources", "similarity")
+
+
+def link_share_delta(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, out: str | None = None) -> DataFrame:
+    """The term's link-share ranking before and after the updates of the link files.
+
+    One row ``id, title, score_before, rank_before, score_after, rank_after`` per page
+    that either snapshot ranks.  Malformed lines go to ``out/Quarantine``, with the
+    snapshot they stand in.
+    """
+    target = f"{_search_out(spark, out)}/{QUARANTINE}"
+    refuse_existing(spark, [target])
+    before = link_graph(spark, tables_dir)
+    lines = read_line_table(spark, _path(tables_dir, LINK_LINES))
+    changed = updated_lines(lines, spark.read.parquet(_path(tables_dir, LINK_UPDATES)))
+    after = LinkGraph(parse_link_lines(changed), before.titles)
+    ranked, malformed = [], []
+    for name, g in (("before", before), ("after", after)):
+        rows = rank_link_share(_shares(g, term), g.titles)
+        ranked.append(rows.select("id", *(F.col(c).alias(f"{c}_{name}") for c in ("title", "score", "rank"))))
+        malformed.append(g.links.quarantine.withColumn("snapshot", F.lit(name)))
+    malformed[0].unionByName(malformed[1]).write.parquet(target)
+    title = F.coalesce("title_before", "title_after").alias("title")
+    return ranked[0].join(ranked[1], "id", "full_outer").select(
+        "id", title, "score_before", "rank_before", "score_after", "rank_after"
+    )
+
+
 # ---------------------------------------------------------------- whole job
 
 

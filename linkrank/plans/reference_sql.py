@@ -315,6 +315,32 @@ GLOBAL_HITS_SQL = _with(GRAPH_CTES, _hits_ctes("edges", "nodes", ROUNDS)) + (
     "SELECT id, authority, hub FROM hits_result"
 )
 
+RELATED_PAGES_SQL = _with(GRAPH_CTES) + """
+, pairs AS (SELECT DISTINCT src, dst FROM edges),
+own AS (SELECT src FROM pairs WHERE dst = 500),
+counts AS (
+  SELECT dst AS id, count(*) AS sources, count(*) FILTER (WHERE src IN (SELECT src FROM own)) AS shared_sources
+  FROM pairs WHERE dst <> 500 GROUP BY dst)
+SELECT c.id, t.title, shared_sources,
+       shared_sources / (sources + (SELECT count(*) FROM own) - shared_sources) AS similarity
+FROM counts c LEFT JOIN titles t USING (id) WHERE shared_sources > 0
+"""
+
+_UPDATED_LINES = """updated_lines AS (
+  SELECT file, line_no, arg_max(line, version) AS line
+  FROM (SELECT file, line_no, version, [line] AS line FROM link_updates
+        UNION ALL SELECT file, line_no, 1, [line] FROM link_lines)
+  GROUP BY file, line_no),
+present_lines AS (SELECT file, line_no, line[1] AS line FROM updated_lines WHERE line[1] IS NOT NULL),
+"""
+_SEARCH_AFTER = "WITH " + _UPDATED_LINES + TOPIC_SEARCH_SQL.replace("FROM link_lines", "FROM present_lines").removeprefix("WITH ")
+
+LINK_SHARE_DELTA_SQL = f"""
+SELECT id, coalesce(b.title, a.title) AS title, b.score AS score_before, b.rank AS rank_before,
+       a.score AS score_after, a.rank AS rank_after
+FROM ({TOPIC_SEARCH_SQL}) b FULL JOIN ({_SEARCH_AFTER}) a USING (id)
+"""
+
 # ---------------------------------------------------------------- batches
 
 _BATCH_CTES = """

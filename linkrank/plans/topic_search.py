@@ -218,7 +218,8 @@ def topic_search(graph: LinkGraph, term: str, method: str = LINK_SHARE, iteratio
         scores = shares.select("id", F.col("score").alias("authority"), F.col("score").alias("hub"))
         ranked = rank_link_share(shares, graph.titles)
     elif method == HITS:
-        scores = hits(graph.edges, base_sized, iterations=iterations)
+        # A term without a match has an empty base set: no round is worth running.
+        scores = hits(graph.edges, base_sized, iterations=0 if root_sized.empty else iterations)
         ranked = attach_titles(titled(scores, graph.titles.count()), graph.titles.titles).select(
             "id", "title", "authority", "hub"
         )
@@ -246,6 +247,7 @@ def run_topic_search(
     title_format: str | None = None,
 ) -> TopicSearchResult:
     """The whole job: read, search, score and write the four folders under ``out``."""
+    refuse_existing(spark, [f"{out}/{name}" for name in (ROOT_SET, BASE_SET, AUTHORITY_SCORES, HUB_SCORES, QUARANTINE)])
     graph = load_graph(spark, link_path, title_path, link_format, title_format)
     result = topic_search(graph, term, method)
     result.write(out)

@@ -61,14 +61,16 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    # Spark gives paths as they stand in a URL; files are named and ordered by their real names.
     splits = splits.select(
         "file",
+        F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("name"),
         "split_start",
         "first_seq",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
     )
     return raw.join(splits, ["file", "split_start"]).select(
-        "file",
+        F.col("name").alias("file"),
         (F.col("before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),
         "line",
     )

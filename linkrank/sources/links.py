@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.parsing import BLANK, MALFORMED, PARSED, classify_line
-from linkrank.sources.lines import load_lines
+from linkrank.operators.sizing import sized
+from linkrank.sources.lines import LINE_COLUMNS, load_lines
 
 ADJACENCY_COLUMNS = ("file", "line_no", "src", "dsts")
 QUARANTINE_COLUMNS = ("file", "line_no", "line", "reason")
+# Most changed lines whose keys (a file name and a number) are broadcast.
+BROADCAST_KEYS = 1_000_000
 
 
 def classify_link_lines(lines: DataFrame) -> DataFrame:
@@ -79,3 +82,16 @@ def parse_link_lines(lines: DataFrame) -> ParsedLinks:
 def read_adjacency(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> ParsedLinks:
     """Read link files (text or a Parquet line table) and parse them."""
     return parse_link_lines(load_lines(spark, path, fmt))
+
+
+def updated_lines(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """The link lines once all ``updates`` (``file, line_no, version, line``) are applied.
+
+    The highest version of a line replaces the one in ``lines``, whatever the order
+    of arrival; copies of an update change nothing.  A null line is removed.  Only the
+    updates are grouped: the text of unchanged lines stays where it was read.
+    """
+    key = ["file", "line_no"]
+    newest = sized(updates.groupBy(key).agg(F.max(F.struct("version", "line")).alias("last")).select(*key, "last.line"))
+    unchanged = lines.join(newest.for_join(BROADCAST_KEYS).select(key), key, "left_anti")
+    return unchanged.select(*LINE_COLUMNS).unionByName(newest.frame.where(F.col("line").isNotNull()))

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("link_lines", "title_lines", "search_requests", "part", "lineitem")
+TABLES = ("link_lines", "title_lines", "search_requests", "link_updates", "part", "lineitem")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> pd.DataFrame:

@@ -20,11 +20,12 @@ CHECKED = [
     "topic_search", "rank_scores", "top_k_authorities", "link_share_outside_base",
     "write_root_set", "write_base_set", "authority_step", "hub_step", "hits",
     "topic_search_hits", "hits_top_pages", "root_set_batch", "base_set_batch",
-    "request_match_counts", "base_set_stats", "batch_topic_search",
+    "request_match_counts", "base_set_stats", "batch_topic_search", "related_pages", "link_share_delta",
 ]
 ODD_CHECKED = [
     "read_adjacency", "validate_link_lines", "read_titles", "graph_summary", "topic_search",
     "base_set_stats", "batch_topic_search", "request_match_counts", "repeated_link_lines",
+    "related_pages", "link_share_delta",
 ]
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from linkrank.sources.lines import read_text_lines
-from linkrank.sources.titles import number_titles
+from linkrank.sources.titles import number_titles, read_titles
 
 
 def test_numbering_orders_files_then_lines(spark):
@@ -41,3 +41,11 @@ def test_text_files_split_into_many_partitions(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.id, r.title) for r in titles) == [(i + 1, t) for i, t in enumerate(expected)]
+
+
+def test_text_files_are_numbered_by_their_real_names(spark, tmp_path):
+    # "a b" sorts before "a!b", but "a%20b" would sort after it
+    for name, text in {"a!b+.txt": "second\n", "a b.txt": "first\n"}.items():
+        (tmp_path / name).write_text(text)
+    titles = read_titles(spark, str(tmp_path)).titles
+    assert [r.title for r in titles.orderBy("id").collect()] == ["first", "second"]
