@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 
 MOST = 1_500_000
+#: Words given to the tokenizer at once; what it returns takes about a kilobyte a word.
+AT_ONCE = 5_000
 
 
 @cache
@@ -71,6 +73,8 @@ def word_table(definition: str) -> WordTable:
     """This worker's table for the tokenizer with this JSON definition."""
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)]
+        own = tokenizer(definition)
+        parts = (words[i : i + AT_ONCE] for i in range(0, len(words), AT_ONCE))
+        return [np.array(x.ids, "<u4").tobytes() for part in parts for x in own.encode_batch_fast(part, add_special_tokens=False)]
 
     return WordTable(encode)
