@@ -14,11 +14,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.session import cut_lineage
+from linkrank.session import Scratch
 
 #: Short notices by SPDX identifier, as they stand in headers and licence files.
 TEMPLATES = {
@@ -33,7 +34,11 @@ TEMPLATES = {
 }
 SIMILAR = 0.7
 LICENCE_FILE = r"(?i)/(licen[sc]e|copying|notice)[^/]*$"
-_TOKEN = r"[\p{L}\p{N}]+"
+_NEAR = pa.list_(
+    pa.struct(
+        [("licence", pa.string()), ("product", pa.float64()), ("square", pa.float64()), ("titled", pa.bool_()), ("others", pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())])))]
+    )
+)
 
 
 def _tokens(text: str) -> list[str]:
@@ -51,50 +56,87 @@ def page_path(url: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), r"[?#].*$", "")
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many pieces each word stands; the empty word counts all pieces."""
+    for batch in batches:
+        counts: Counter[str] = Counter()
+        for texts in batch.column("pieces").to_pylist():
+            counts[""] += len(texts or ())
+            for text in texts or ():
+                counts.update(set(_tokens(text)))
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+
 def notices(pages: DataFrame) -> DataFrame:
     """``(page_id, path, licence, similarity, titled)`` of every page; no notice gives a null licence.
 
-    ``titled`` tells whether the page's title is the notice.
+    ``titled`` tells whether the page's title is the notice.  Besides its pieces, a page's
+    whole text is compared, as a licence may be cut into many pieces.
     """
-    vocabulary = sorted({t for texts in TEMPLATES.values() for x in texts for t in _tokens(x)})
-    pieces = pages.select(F.explode(_pieces(F.col("html"))).alias("piece"))
-    known = F.array_intersect(F.regexp_extract_all(F.lower("piece"), F.lit(_TOKEN), F.lit(0)), F.array(*map(F.lit, vocabulary)))
-    # One row per word of the templates, and one that counts all pieces.
-    counts = {r.t: r.n for r in pieces.select(F.explode(F.array_append(known, "")).alias("t")).groupBy("t").agg(F.count("*").alias("n")).collect()}
-    total = counts.get("", 0)
-    rare = math.log(total + 2)
-    weight = {t: math.log((total + 2) / (counts.get(t, 0) + 1)) for t in vocabulary}
-
-    def vector(text: str) -> dict[str, float]:
-        own = {t: n * weight.get(t, rare) for t, n in Counter(_tokens(text)).items()}
-        length = math.sqrt(sum(v * v for v in own.values())) or 1.0
-        return {t: v / length for t, v in own.items()}
-
-    models = [(name, vector(text)) for name, texts in TEMPLATES.items() for text in texts]
-    longest = max(len(m) for _, m in models)
-
-    def match(piece: str) -> tuple[float, str | None]:
-        tokens = set(_tokens(piece))
-        shared = tokens & weight.keys()
-        # A cosine of s needs about s^2 of the piece's words to be in the template.
-        if len(shared) < 2 or len(tokens) > 4 * longest:
-            return 0.0, None
-        own = vector(piece)
-        return max((sum(own[t] * m.get(t, 0.0) for t in shared), name) for name, m in models)
+    scratch = Scratch()
+    models = sorted((name, Counter(_tokens(text))) for name, texts in TEMPLATES.items() for text in texts)
+    names = [name for name, _ in models]
+    index = {t: i for i, t in enumerate(sorted({t for _, words in models for t in words}))}
+    counted = pages.select(_pieces(F.col("html")).alias("pieces")).mapInArrow(_count_words, "word string, n long")
+    counts = scratch.cut(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    known = {r.word: r.n for r in counts.where(F.col("word").isin("", *index)).collect()}
+    total = known.get("", 0)
+    weights = np.array([math.log((total + 2) / (known.get(t, 0) + 1)) for t in index])
+    # No word outside the templates weighs less than this.
+    least = math.log((total + 2) / ((counts.where(~F.col("word").isin("", *index)).agg(F.max("n")).first()[0] or 0) + 1))
+    vectors = np.zeros((len(index), len(models)))
+    for k, (_, words) in enumerate(models):
+        at = [index[t] for t in words]
+        vectors[at, k] = np.array(list(words.values())) * weights[at]
+    vectors /= np.maximum(np.sqrt((vectors**2).sum(axis=0)), 1e-300)
+
+    def match(tokens: list[str], titled: bool) -> dict | None:
+        """The nearest template, unless the words outside the templates rule it out at their least weight."""
+        own = Counter(tokens)
+        shared = list(own.keys() & index.keys())
+        if len(shared) < 2:
+            return None
+        at = [index[t] for t in shared]
+        numbers = np.array([own[t] for t in shared])
+        values = numbers * weights[at]
+        products = values @ vectors[at]
+        best = int(products.argmax())
+        square = float(values @ values)
+        others = sum(n * n for n in own.values()) - int(numbers @ numbers)
+        if products[best] < (SIMILAR - 1e-9) * math.sqrt(square + others * least * least):
+            return None
+        rest = sorted((t, n) for t, n in own.items() if t not in index)
+        return {"licence": names[best], "product": float(products[best]), "square": square, "titled": titled, "others": [{"word": t, "n": n} for t, n in rest]}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, titled = [], []
+            near = []
             for texts, title in zip(batch.column("pieces").to_pylist(), batch.column("title").to_pylist()):
-                found.append(max(map(match, texts or []), key=lambda x: x[0], default=(0.0, None)))
-                titled.append(match(title or "")[0] >= SIMILAR)
-            names = [name if s >= SIMILAR else None for s, name in found]
-            columns = [batch.column("page_id"), batch.column("path"), pa.array(names, pa.string()), pa.array([s for s, _ in found], pa.float64()), pa.array(titled, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "path", "licence", "similarity", "titled"])
+                pieces = [_tokens(x) for x in texts or ()]
+                found = [match(x, False) for x in pieces] + [match([t for x in pieces for t in x], False), match(_tokens(title or ""), True)]
+                near.append([x for x in found if x])
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("path"), pa.array(near, _NEAR)], ["page_id", "path", "near"])
 
     title = F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1)
     rows = pages.select("page_id", page_path(F.col("url")).alias("path"), _pieces(F.col("html")).alias("pieces"), title.alias("title"))
-    return rows.mapInArrow(scan, "page_id long, path string, licence string, similarity double, titled boolean")
+    scanned = rows.mapInArrow(
+        scan, "page_id long, path string, near array<struct<licence string, product double, square double, titled boolean, others array<struct<word string, n long>>>>"
+    )
+    scanned = scratch.cut(scanned.withColumn("row", F.monotonically_increasing_id()))
+
+    # Texts recur on many pages, so the weights of their other words are summed once for each text.
+    near = scanned.select("row", F.explode("near").alias("x")).select("row", "x.*")
+    texts = near.where(F.size("others") > 0).select("others").distinct()
+    weight = F.col("o.n") * F.log((total + 2) / (F.col("c.n") + 1))
+    words = texts.select("others", F.explode("others").alias("o")).join(counts.alias("c"), F.col("o.word") == F.col("c.word"))
+    squares = words.groupBy("others").agg(F.sum(weight * weight).alias("rest"))
+    similarity = F.col("product") / F.sqrt(F.col("square") + F.coalesce("rest", F.lit(0.0)))
+    alike = near.join(squares, "others", "left").withColumn("similarity", similarity).where(F.col("similarity") >= SIMILAR)
+    best = alike.groupBy("row").agg(F.max(F.struct("similarity", "licence")).alias("best"), F.max("titled").alias("titled"))
+    found = scanned.drop("near").join(best, "row", "left")
+    result = scratch.cut(found.select("page_id", "path", "best.licence", "best.similarity", F.coalesce("titled", F.lit(False)).alias("titled")))
+    scratch.close(result)
+    return result
 
 
 def scan_licences(found: DataFrame) -> DataFrame:
@@ -104,7 +146,6 @@ def scan_licences(found: DataFrame) -> DataFrame:
     null for a page's own.  Of several licences stated for a directory the most
     frequent holds, then the first by name.
     """
-    found = cut_lineage(found)  # read three times below; the pages are scanned once
     directory = F.regexp_extract("path", r"^(.*/)[^/]*$", 1)
     speaks = found.where(F.col("licence").isNotNull() & (F.col("titled") | F.col("path").rlike(LICENCE_FILE))).select(directory.alias("directory"), "licence")
     stated = speaks.where("directory != ''").groupBy("directory", "licence").count()

@@ -33,3 +33,12 @@ def test_notices_and_inheritance(spark):
         9: ("Apache-2.0", "a.example/x/"),
     }
     assert license_scan.scan_licences(license_scan.notices(pages.limit(0))).collect() == []
+
+
+def test_notice_among_ordinary_words(spark):
+    # Made-up pages: common words in many pieces, and a footer that says more than the notice.
+    common = "copyright 2021 all rights reserved please contact us for more".split()
+    rows = [(i, f"http://c{i}.example/", "".join(f"<p>{w} w{i}x{k}</p>" for k, w in enumerate(common * 3))) for i in range(40)]
+    rows.append((99, "http://d.example/", "<p>Copyright 2021, all rights reserved. Released under the MIT License. Please contact us for more.</p>"))
+    found = license_scan.notices(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.licence for r in found.collect() if r.licence} == {99: "MIT"}
