@@ -1,7 +1,7 @@
 """Licences of web pages: notices matched to templates, then inherited along paths.
 
-Every piece of text between two tags is compared with the notices in
-``TEMPLATES`` by the cosine of sparse TF-IDF vectors, with document frequencies
+Every piece of text between two tags is compared with short notices, file headers and
+full licence texts by the cosine of sparse TF-IDF vectors, with document frequencies
 counted over all pieces.  A page whose title is a notice, or whose name says that it is
 a licence file, speaks for its directory; a page without a notice takes the licence
 of the nearest directory above it that has one.
@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,54 @@ from pyspark.sql import functions as F
 
 from linkrank.session import Scratch
 
-#: Short notices by SPDX identifier, as they stand in headers and licence files.
+
+def _gnu(name: str, version: str, program: str = "program") -> tuple[str, ...]:
+    """The short notice and the file header of a GNU licence, the header's first paragraph also by itself."""
+    first = (
+        f"This {program} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by "
+        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+    rest = (
+        f"This {program} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        f"MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You should have received a copy of the "
+        f"{name} along with this {program}. If not, see https://www.gnu.org/licenses/."
+    )
+    return f"This work is licensed under the {name}, version {version}.", first, f"{first} {rest}"
+
+
+def _creative_commons(code: str, name: str) -> tuple[str, ...]:
+    """The short notices of a Creative Commons licence and the sentence that opens its text."""
+    return (
+        f"Licensed under CC {code} 4.0.",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+        f'Creative Commons {name} 4.0 International Public License ("Public License").',
+    )
+
+
+_APACHE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+    'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+    "See the License for the specific language governing permissions and limitations under the License.",
+)
+_MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+
+#: Short notices and file headers by SPDX identifier; ``licences`` holds the full texts.
 TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", _APACHE[0], " ".join(_APACHE)),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted", "Released under the BSD 3-Clause License."),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "GPL-2.0": _gnu("GNU General Public License", "2"),
+    "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
     "MIT": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL-2.0": (_MPL, f"{_MPL} If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
 }
 SIMILAR = 0.7
 LICENCE_FILE = r"(?i)/(licen[sc]e|copying|notice)[^/]*$"
@@ -41,6 +80,14 @@ _NEAR = pa.list_(
 )
 
 
+def templates() -> dict[str, tuple[str, ...]]:
+    """Notices, file headers and full texts by SPDX identifier."""
+    full = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in files("linkrank.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")}
+    # But for its name, one section and the preamble, this is the text of the GPL.
+    full["AGPL-3.0"] = re.sub(r"(?i)(?<!affero )(general\s+public\s+license)", r"Affero \1", full["GPL-3.0"])
+    return {name: TEMPLATES.get(name, ()) + ((full[name],) if name in full else ()) for name in TEMPLATES.keys() | full.keys()}
+
+
 def _tokens(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
@@ -74,7 +121,7 @@ def notices(pages: DataFrame) -> DataFrame:
     whole text is compared, as a licence may be cut into many pieces.
     """
     scratch = Scratch()
-    models = sorted((name, Counter(_tokens(text))) for name, texts in TEMPLATES.items() for text in texts)
+    models = sorted((name, Counter(_tokens(text))) for name, texts in templates().items() for text in texts)
     names = [name for name, _ in models]
     index = {t: i for i, t in enumerate(sorted({t for _, words in models for t in words}))}
     counted = pages.select(_pieces(F.col("html")).alias("pieces")).mapInArrow(_count_words, "word string, n long")
@@ -130,8 +177,9 @@ def notices(pages: DataFrame) -> DataFrame:
     weight = F.col("o.n") * F.log((total + 2) / (F.col("c.n") + 1))
     words = texts.select("others", F.explode("others").alias("o")).join(counts.alias("c"), F.col("o.word") == F.col("c.word"))
     squares = words.groupBy("others").agg(F.sum(weight * weight).alias("rest"))
-    similarity = F.col("product") / F.sqrt(F.col("square") + F.coalesce("rest", F.lit(0.0)))
-    alike = near.join(squares, "others", "left").withColumn("similarity", similarity).where(F.col("similarity") >= SIMILAR)
+    complete = near.where(F.size("others") == 0).withColumn("rest", F.lit(0.0))
+    weighed = complete.unionByName(near.join(squares, "others"))
+    alike = weighed.withColumn("similarity", F.col("product") / F.sqrt(F.col("square") + F.col("rest"))).where(F.col("similarity") >= SIMILAR)
     best = alike.groupBy("row").agg(F.max(F.struct("similarity", "licence")).alias("best"), F.max("titled").alias("titled"))
     found = scanned.drop("near").join(best, "row", "left")
     result = scratch.cut(found.select("page_id", "path", "best.licence", "best.similarity", F.coalesce("titled", F.lit(False)).alias("titled")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import html
+from importlib.resources import files
+
 from linkrank.llm import license_scan
 
 
@@ -42,3 +45,51 @@ def test_notice_among_ordinary_words(spark):
     rows.append((99, "http://d.example/", "<p>Copyright 2021, all rights reserved. Released under the MIT License. Please contact us for more.</p>"))
     found = license_scan.notices(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.licence for r in found.collect() if r.licence} == {99: "MIT"}
+
+
+HEADERS = {
+    "Apache-2.0": """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.""",
+    "GPL-3.0": """Copyright (C) 2020 The Authors
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+}
+
+
+def test_full_texts_and_file_headers(spark):
+    # Made-up pages around real licence texts: in one piece, and with a tag around each paragraph.
+    whole = {f.name.removesuffix(".txt"): f.read_text() for f in files("linkrank.llm").joinpath("licences").iterdir()}
+    rows, want = [], {}
+    for name, text in [*HEADERS.items(), *whole.items()]:
+        for body in (f"<pre>{html.escape(text)}</pre>", "".join(f"<p>{html.escape(x)}</p>" for x in text.split("\n\n"))):
+            want[len(rows)] = name
+            rows.append((len(rows), f"http://s{len(rows)}.example/LICENSE", f"<html><title>Terms</title><body><a>Home</a>{body}</body></html>"))
+    rows += [(1000 + i, f"http://t{i}.example/", f"<p>you can obtain a copy of the work {i} in the shop and see the terms of use</p>") for i in range(60)]
+    rows.append((2000, "http://s0.example/file", "<p>hello</p>"))
+    found = license_scan.scan_licences(license_scan.notices(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert {r.page_id: r.licence for r in found.collect() if r.licence} == want | {2000: "Apache-2.0"}
