@@ -1,17 +1,13 @@
-"""Passages that repeat across documents, found by MinHash banding of paragraphs.
-
-Passages start and end anywhere, so paragraphs are cut by content: one of
-``PARAGRAPH`` words starts wherever a word's hash is the least among its neighbours,
-which picks the same places in every copy of a passage.  Paragraphs that share a
-minimum of their five-word shingles meet; those with the same words are copies, others are
-compared by exact Jaccard similarity, and similar ones are joined into clusters by
-connected components.  Each cluster is kept in the document with the smallest id
-and repeated in all others.
+"""Passages that repeat across documents, found by runs of words that they share.
+
+Passages start and end anywhere, so the runs to compare are chosen by content: one of
+``RUN`` words starts wherever a word's hash is the least of some ``WINDOW`` words in a
+row, which picks the same places in every copy of a passage.  Each run is kept where it
+stands first in the document with the smallest id, and repeated in all others.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,95 +16,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.columns import free_name
-from linkrank.llm.components import connected_components
 from linkrank.llm.words import mix, split_words
 from linkrank.session import Scratch
 
-PARAGRAPH, SHINGLE = 20, 5
-SIMILAR = 0.8
-#: Chance that two paragraphs right at ``SIMILAR`` meet; neighbours that overlap them add to it.
-RECALL = 0.95
-NEIGHBOURS = 4
-BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILAR))
+#: Repeats of ``RUN + WINDOW - 1`` words are always found, shorter ones if a chosen run lies inside.
+RUN, WINDOW = 19, 8
 
 _ODD = np.random.default_rng(11).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def paragraph_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Indexes of the words where a paragraph starts, in texts whose words begin at ``first``."""
+def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of every ``WINDOW`` values in a row."""
+    return pick.reduce([values[k : len(values) - WINDOW + 1 + k] for k in range(WINDOW)])
+
+
+def run_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Indexes of the words where a run starts, in texts whose words begin at ``first``."""
     n = len(hashes)
-    if not n:
+    if n < RUN:
         return np.zeros(0, np.int64)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    least = np.ones(n, bool)
-    for k in range(1, NEIGHBOURS + 1):
-        same = text[k:] == text[:-k]
-        least[k:] &= ~same | (hashes[k:] < hashes[:-k])
-        least[:-k] &= ~same | (hashes[:-k] <= hashes[k:])
-    least[first[:-1][np.diff(first) > 0]] = True
-    at = np.flatnonzero(least)
-    # A run of one word has no least place; starts at even steps do there.
-    gap = np.diff(np.append(at, n))
-    more = np.maximum(gap // PARAGRAPH - 1, 0)
-    extra = np.repeat(at, more) + (np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1) * PARAGRAPH
-    at = np.sort(np.concatenate([at, extra]))
-    return at[at + PARAGRAPH <= first[text[at] + 1]]
-
-
-def _shingles(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each run of ``SHINGLE`` words."""
-    total = np.zeros(max(0, len(hashes) - SHINGLE + 1), np.uint64)
-    for k in range(SHINGLE):
-        total += hashes[k : k + len(total)] * _ODD[k]
-    return mix(total)
-
-
-def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each paragraph and band.
-
-    Copies within one slice of texts give a single row with their common key, marked
-    ``many``; the others get a key of their own, so that no key gathers many rows.
-    """
+    least = np.zeros(n + WINDOW - 1, np.uint64)
+    least[WINDOW - 1 : n] = np.where(text[WINDOW - 1 :] == text[: 1 - WINDOW], _slide(hashes, np.minimum), 0)
+    chosen = _slide(least, np.maximum) == hashes
+    chosen[first[:-1][np.diff(first) > 0]] = True
+    at = np.flatnonzero(chosen)
+    return at[at + RUN <= first[text[at] + 1]]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(content, doc_id, at)`` of every chosen run."""
     for batch in batches:
         for words in split_words(batch.column("text")):
             hashes = words.hashes(lower=True)
-            at = paragraph_starts(hashes, words.first)
+            at = run_starts(hashes, words.first)
             if not len(at):
                 continue
-            content = mix(sum(hashes[at + k] * _ODD[k] for k in range(PARAGRAPH)))
-            grams = _shingles(hashes)
+            content = np.zeros(len(at), np.uint64)
+            for k in range(RUN):
+                content += hashes[at + k] * _ODD[k]
             row = np.searchsorted(words.first, at, "right") - 1
             ids = batch.column("doc_id").slice(words.row).take(pa.array(row))
-            place = at - words.first[row]
-            _, leader, back, count = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
-            lead = leader[back] == np.arange(len(at))
-            alone = mix(mix(content + np.uint64(words.row)) + place.astype(np.uint64) + row.astype(np.uint64) * _ODD[0])
-            for band in range(BANDS):
-                values = mix(grams * _ODD[32 + band])
-                least = values[at]
-                for k in range(1, PARAGRAPH - SHINGLE + 1):
-                    np.minimum(least, values[at + k], out=least)
-                keep = np.flatnonzero(lead) if band else np.arange(len(at))
-                key = np.where(lead, least + np.uint64(band), alone)[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(content[keep].view(np.int64)), ids.take(pa.array(keep)), pa.array(place[keep].astype(np.int32)), pa.array((count[back] > 1)[keep])],
-                    ["key", "content", "doc_id", "at", "many"],
-                )
-
-
-def _grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle sets of the paragraphs named in ``wanted``."""
-    for batch in batches:
-        wanted = batch.column("wanted").to_pylist()
-        for words in split_words(batch.column("text")):
-            hashes = words.hashes(lower=True)
-            contents, sets = [], []
-            for i in range(len(words.first) - 1):
-                for place in wanted[words.row + i]:
-                    a = words.first[i] + place["at"]
-                    contents.append(place["content"])
-                    sets.append(np.unique(_shingles(hashes[a : a + PARAGRAPH])).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["content", "grams"])
+            yield pa.RecordBatch.from_arrays([pa.array(mix(content).view(np.int64)), ids, pa.array((at - words.first[row]).astype(np.int32))], ["content", "doc_id", "at"])
+
+
+def _join_spans(spans: DataFrame, by: list[str], gap: int) -> DataFrame:
+    """Make one of spans with equal ``by`` that overlap or have at most ``gap`` words between them."""
+    order = Window.partitionBy(*by).orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first_word") > reached + gap, F.lit(True)).cast("int")
+    numbered = spans.withColumn("opens", opens).withColumn("span", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    least = [] if "kept" in by else [F.min("kept").alias("kept")]
+    return numbered.groupBy(*by, "span").agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), *least).drop("span")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -116,44 +75,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; other columns are left aside.  Words count from
     0 and ``end_word`` is the first one after the passage; ``kept_doc_id`` is the smallest
-    id of the documents that keep a part of it.  The ends are those of similar paragraphs,
-    so they may lie some words inside the passage, or a word or two outside.  Letters A-Z and a-z count as equal.
-    Passages within one document, and texts of fewer than ``PARAGRAPH`` words, null ones
+    id of the documents that keep a part of it.  The ends are those of shared runs,
+    so they may lie some words inside the passage.  Letters A-Z and a-z count as equal.
+    Passages within one document, and texts of fewer than ``RUN`` words, null ones
     included, give no row.
     """
     scratch = Scratch()
-    rows = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_paragraphs, "key long, content long, doc_id long, at int, many boolean")
-    # Paragraphs overlap within their own document, so only keys that two documents share count.
-    by_key, by_content = Window.partitionBy("key"), Window.partitionBy("key", "content")
-    across = lambda w: F.min("doc_id").over(w) != F.max("doc_id").over(w)
-    seen = rows.select(
-        "*", ((F.min("content").over(by_key) != F.max("content").over(by_key)) & across(by_key)).alias("mixed"), across(by_content).alias("again")
-    )
-    met = scratch.cut(seen.where("mixed or again or many"))
-
-    # Different words under one key: compare with the paragraph that comes first, unless its document has both.
-    contents = met.where("mixed").groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"))
-    first = contents.groupBy("key").agg(F.min(F.struct("doc_id", "content")).alias("first"))
-    compared = contents.join(first, "key").where("doc_id != first.doc_id")
-    links = scratch.cut(compared.select("content", F.col("first.content").alias("other")).distinct())
-    ends = links.select("content").union(links.select("other")).distinct()
-    places = met.join(ends, "content").groupBy("content").agg(F.min(F.struct("doc_id", "at")).alias("p"))
-    wanted = places.groupBy(F.col("p.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("p.at").alias("at"), "content")).alias("wanted"))
-    grams = scratch.cut(docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(_grams_of, "content long, grams array<long>"))
-    pairs = links.join(grams, "content").join(grams.select(F.col("content").alias("other"), F.col("grams").alias("others")), "other")
-    similar = F.size(F.array_intersect("grams", "others")) >= SIMILAR * F.size(F.array_union("grams", "others"))
-    clusters = connected_components(pairs.where(similar).select("content", "other"))
-
-    own = met.join(clusters.withColumnRenamed("id", "content"), "content", "left").select(F.coalesce("component_id", "content").alias("cluster"), "doc_id", "at")
-    own = own.distinct()
-    keepers = own.groupBy("cluster").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last")).where("kept != last").drop("last")
-    repeats = own.join(keepers, "cluster").where("doc_id != kept").groupBy("doc_id", "at").agg(F.min("kept").alias("kept"))
-    order = Window.partitionBy("doc_id").orderBy("at")
-    opens = F.coalesce(F.col("at") > F.lag("at").over(order) + PARAGRAPH, F.lit(True))
-    spans = repeats.withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(order))
-    result = scratch.cut(
-        spans.groupBy("doc_id", "span").agg(F.min("at").alias("first_word"), (F.max("at") + PARAGRAPH).alias("end_word"), F.min("kept").alias("kept_doc_id")).drop("span")
-    )
+    rows = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_runs, "content long, doc_id long, at int")
+    shared = scratch.cut(rows.groupBy("content").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last")).where("kept != last").drop("last"))
+    met = scratch.cut(rows.join(shared, "content"))
+    places = met.where("doc_id = kept").groupBy("content").agg(F.min("at").alias("kept_at"))
+    copies = met.where("doc_id != kept").join(places, "content").select("doc_id", "at", "kept", (F.col("kept_at") - F.col("at")).alias("shift"))
+    # Runs at the same distance from their kept places belong together.
+    spans = _join_spans(copies.select("doc_id", "kept", "shift", F.col("at").alias("first_word"), (F.col("at") + RUN).alias("end_word")), ["doc_id", "kept", "shift"], 0)
+    joined = _join_spans(spans, ["doc_id"], 1)
+    result = scratch.cut(joined.select("doc_id", "first_word", "end_word", F.col("kept").alias("kept_doc_id")))
     scratch.close(result)
     return result
 

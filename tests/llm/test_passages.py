@@ -51,3 +51,16 @@ def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     found = passages.repeated_passages(empty)
     assert found.collect() == [] and passages.without_passages(empty, found).collect() == []
+
+
+def test_copies_meet_whatever_else_shares_a_phrase(spark):
+    # Made-up texts: all share five words; each pair of documents shares 27 words more around them.
+    rng = random.Random(3)
+    text = lambda n: ["".join(rng.choice("abcdefghijk") for _ in range(6)) for _ in range(n)]
+    phrase, docs = text(5), []
+    for _ in range(150):
+        passage = text(11) + phrase + text(11)
+        docs += [text(rng.randint(5, 40)) + passage + text(rng.randint(5, 40)) for _ in range(2)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    found = {r.doc_id: r.kept_doc_id for r in passages.repeated_passages(rows).collect()}
+    assert found == {i: i - 1 for i in range(1, 300, 2)}
