@@ -70,13 +70,68 @@ def _join_spans(spans: DataFrame, by: list[str], gap: int) -> DataFrame:
     return numbered.groupBy(*by, "span").agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), *least).drop("span")
 
 
+def _words_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, side, place, near)`` of the ``wanted`` places.
+
+    ``near`` has a hash of the next word after the place (``side`` 1) or before it (-1), of the
+    next two, and so on, so that two places agree in as many words as they have hashes in common.
+    """
+    for batch in batches:
+        wanted = batch.column("wanted")
+        for words in split_words(batch.column("text")):
+            hashes = words.hashes(lower=True)
+            count = len(words.first) - 1
+            lists = wanted.slice(words.row, count)
+            flat = lists.flatten()
+            if not len(flat):
+                continue
+            row = np.repeat(np.arange(count), lists.value_lengths().to_numpy(zero_copy_only=False))
+            side, place = (flat.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("side", "place"))
+            low, high = words.first[row], words.first[row + 1]
+            at = low + place - (side < 0)
+            total, near, there = np.zeros(len(at), np.uint64), [], []
+            for k in range(WINDOW - 1):
+                i = at + side * k
+                there.append((i >= low) & (i < high))
+                total = total + hashes[np.clip(i, 0, len(hashes) - 1)] * _ODD[k]
+                near.append(mix(total + np.uint64(k)))
+            there = np.array(there).T
+            values = np.array(near).T[there].astype(np.uint32).view(np.int32)
+            offsets = np.concatenate([[0], np.cumsum(there.sum(axis=1))]).astype(np.int32)
+            ids = batch.column("doc_id").slice(words.row).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(side.astype(np.int32)), pa.array(place.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["doc_id", "side", "place", "near"]
+            )
+
+
+def _extend(docs: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFrame:
+    """Move the ends of spans outwards while the words agree with those around the kept place.
+
+    A longer repeat has a chosen run less than ``WINDOW`` words from each end, so no more words are compared.
+    """
+    sides = F.explode(F.array(F.struct(F.lit(-1).alias("side"), F.col("first_word").alias("place")), F.struct(F.lit(1).alias("side"), F.col("end_word").alias("place"))))
+    ends = spans.select("*", sides.alias("end")).select("*", "end.*").drop("end")
+    places = ends.select("doc_id", "side", "place").union(ends.select("kept", "side", F.col("place") + F.col("shift"))).distinct()
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("side", "place")).alias("wanted"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    around = scratch.cut(texts.mapInArrow(_words_around, "doc_id long, side int, place int, near array<int>").dropDuplicates(["doc_id", "side", "place"]))
+    kept = around.select(F.col("doc_id").alias("kept"), "side", F.col("place").alias("kept_place"), F.col("near").alias("kept_near"))
+    met = ends.withColumn("kept_place", F.col("place") + F.col("shift")).join(around, ["doc_id", "side", "place"]).join(kept, ["kept", "side", "kept_place"])
+    more = F.size(F.array_intersect("near", "kept_near"))
+    moved = met.select("doc_id", "kept", "shift", "first_word", "end_word", "side", more.alias("more"))
+    by_side = lambda side: F.max(F.when(F.col("side") == side, F.col("more")))
+    return moved.groupBy("doc_id", "kept", "shift", "first_word", "end_word").agg(by_side(-1).alias("before"), by_side(1).alias("after")).select(
+        "doc_id", "kept", (F.col("first_word") - F.col("before")).alias("first_word"), (F.col("end_word") + F.col("after")).alias("end_word")
+    )
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``(doc_id, first_word, end_word, kept_doc_id)``: passages that another document keeps.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are left aside.  Words count from
     0 and ``end_word`` is the first one after the passage; ``kept_doc_id`` is the smallest
-    id of the documents that keep a part of it.  The ends are those of shared runs,
-    so they may lie some words inside the passage.  Letters A-Z and a-z count as equal.
+    id of the documents that keep a part of it.  A passage reaches as far as its words
+    agree with the kept ones; two with a single word between them make one.  Letters A-Z and a-z count as equal.
     Passages within one document, and texts of fewer than ``RUN`` words, null ones
     included, give no row.
     """
@@ -84,10 +139,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_runs, "content long, doc_id long, at int")
     shared = scratch.cut(rows.groupBy("content").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last")).where("kept != last").drop("last"))
     met = scratch.cut(rows.join(shared, "content"))
-    places = met.where("doc_id = kept").groupBy("content").agg(F.min("at").alias("kept_at"))
+    # Written first, so that the join below may split a run with very many copies over many tasks.
+    places = scratch.cut(met.where("doc_id = kept").groupBy("content").agg(F.min("at").alias("kept_at")))
     copies = met.where("doc_id != kept").join(places, "content").select("doc_id", "at", "kept", (F.col("kept_at") - F.col("at")).alias("shift"))
     # Runs at the same distance from their kept places belong together.
     spans = _join_spans(copies.select("doc_id", "kept", "shift", F.col("at").alias("first_word"), (F.col("at") + RUN).alias("end_word")), ["doc_id", "kept", "shift"], 0)
+    spans = _extend(docs, scratch.cut(spans), scratch)
     joined = _join_spans(spans, ["doc_id"], 1)
     result = scratch.cut(joined.select("doc_id", "first_word", "end_word", F.col("kept").alias("kept_doc_id")))
     scratch.close(result)

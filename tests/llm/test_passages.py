@@ -13,7 +13,7 @@ def test_planted_passages(spark):
     word = lambda: "".join(rng.choice("abcdefghijk") for _ in range(5))
     text = lambda n: [word() for _ in range(n)]
     planted = [text(52), text(80), text(60)]
-    docs, holders = {}, {0: [], 1: [], 2: []}
+    docs, holders, begins = {}, {0: [], 1: [], 2: []}, {}
     for i in range(120):
         body = text(rng.randint(0, 150))
         if i % 3 == 0:
@@ -21,7 +21,7 @@ def test_planted_passages(spark):
             passage = list(planted[k])
             if k == 2 and i % 2:
                 passage[30] = word()
-            at = rng.randint(0, len(body))
+            at = begins[i] = rng.randint(0, len(body))
             body = body[:at] + passage + body[at:]
             holders[k].append(i)
         docs[i] = rng.choice([" ", "\n", "  "]).join(body)
@@ -42,9 +42,9 @@ def test_planted_passages(spark):
         middle = " ".join(planted[k][20:26])
         assert [i for i in h if middle in " ".join(clean[i].split())] == h[:1]
         for i in h[1:]:
-            removed = sum(r.end_word - r.first_word for r in got[i])
-            # Paragraphs count as similar with a word or two beyond either end.
-            assert 20 <= removed <= len(planted[k]) + 4 and len(clean[i].split()) == len(docs[i].split()) - removed
+            assert [(r.first_word, r.end_word) for r in got[i]] == [(begins[i], begins[i] + len(planted[k]))]
+            left = docs[i].split()
+            assert clean[i].split() == left[: begins[i]] + left[begins[i] + len(planted[k]) :]
 
 
 def test_no_documents(spark):
