@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm import bpe, mixing, ngram_join, passages, quality_ranking
@@ -35,8 +35,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of each document, one row for each time the mix takes it."""
-    return bpe.encode(docs, read_definition("word_bpe_49k.json"))
+    """The token ids of each document, one row for each time the mix takes it, in the order of training.
+
+    ``docs`` is a written table whose files, by number, hold that order; ``position`` counts its rows from 0.
+    """
+    source = docs.metadataColumn("_metadata")
+    rows = docs.select("doc_id", "text", source["file_name"].alias("file"), source["row_index"].alias("row"))
+    # The window holds one row per file.
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("long")
+    before = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg((F.max("row") + 1).alias("size")).select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    ordered = rows.join(F.broadcast(files), "file").select("doc_id", "text", (F.col("offset") + F.col("row")).alias("position")).orderBy("position")
+    return bpe.encode(ordered, read_definition("word_bpe_49k.json"), ("position",))
 
 
 STAGES = [
@@ -51,6 +61,6 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the table ``documents``; each result is written before the next stage reads it."""
     docs = table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = cut_lineage(stage(spark, docs, tables_dir))
-    return docs
+    return STAGES[-1][1](spark, docs, tables_dir)

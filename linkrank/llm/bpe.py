@@ -16,16 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from linkrank.llm.word_table import tokenizer, word_table
 from linkrank.llm.words import split_words
 
 
-def encode(docs: DataFrame, definition: str) -> DataFrame:
-    """``(doc_id, ids)`` of every document, without special tokens added.
+def encode(docs: DataFrame, definition: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, ids)`` and the ``carry`` columns of every document, without special tokens added.
 
     ``definition`` is the content of a tokenizer's JSON file.  Null, empty and blank
-    texts have no ids.  Rows keep their number and repeated ids are fine; other
+    texts have no ids.  Rows keep their number and order, and repeated ids are fine; other
     columns are left aside.
     """
     kind = json.loads(definition)
@@ -38,9 +39,13 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
             for words in split_words(batch.column("text")):
                 ids, at = table.ids(words.hashes(), words.data, words.start, words.end)
                 lists = pa.ListArray.from_arrays(pa.array(at[words.first].astype(np.int32)), pa.array(ids.view(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(words.row, len(lists)), lists], ["doc_id", "ids"])
+                own = [batch.column(c).slice(words.row, len(lists)) for c in ("doc_id", *carry)]
+                yield pa.RecordBatch.from_arrays([own[0], lists, *own[1:]], ["doc_id", "ids", *carry])
 
-    return docs.select("doc_id", "text").mapInArrow(of_batch, "doc_id long, ids array<int>")
+    schema = StructType().add("doc_id", LongType()).add("ids", ArrayType(IntegerType()))
+    for name in carry:
+        schema = schema.add(docs.schema[name])
+    return docs.select("doc_id", "text", *carry).mapInArrow(of_batch, schema)
 
 
 @cache

@@ -59,6 +59,15 @@ def test_each_stage_takes_effect(spark, tables):
     assert set(mixed.columns) == whole and {r.doc_id for r in mixed.collect()} <= set(after)
 
 
+def test_tokens_keep_the_order_of_training(spark, tmp_path):
+    # Later files are larger, and large files are read first.
+    rows = [(i * 7 % 50, "word " * (1 + i * i * 5), i) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n long")
+    docs.repartitionByRange(5, "n").sortWithinPartitions("n").write.parquet(f"{tmp_path}/mixed")
+    tokens = corpus_pipeline.encode_texts(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").collect()
+    assert [(r.position, r.doc_id) for r in tokens] == [(n, i) for i, _, n in rows]
+
+
 def test_no_documents(spark, tables):
     folder, _, _ = tables
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
