@@ -19,9 +19,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and those without an id."""
-    kept = ngram_join.ngram_components(docs).where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept"))
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept), "left_semi")
+    """Keep one row of each group of near duplicates: that of the smallest id, or one without an id if no other is there."""
+    row, kept = free_name(docs, "row"), free_name(docs, "kept")
+    rows = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = ngram_join.ngram_components(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = rows.select("doc_id", row).join(groups, row).groupBy("component_id").agg(F.min_by(row, order).alias(kept)).select(kept)
+    return rows.join(first, F.col(row) == F.col(kept), "left_semi").drop(row)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

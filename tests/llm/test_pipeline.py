@@ -48,6 +48,7 @@ def test_each_stage_takes_effect(spark, tables):
     distinct = corpus_pipeline.keep_distinct(spark, good, folder).cache()
     left = [r.doc_id for r in distinct.collect()]
     assert set(distinct.columns) == whole and set(left) == ids - {120, 121} and None in left
+    assert len(left) == len(set(left))
 
     cut = corpus_pipeline.cut_passages(spark, distinct, folder).cache()
     after = {r.doc_id: r.text for r in cut.collect()}
@@ -59,6 +60,12 @@ def test_each_stage_takes_effect(spark, tables):
     assert set(mixed.columns) == whole and {r.doc_id for r in mixed.collect()} <= set(after)
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(7, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (None, "A b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (5, None)]
+    left = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left), key=str) == [(3, "a b c d e f"), (5, None), (None, "g h i j k l")]
+
+
 def test_tokens_keep_the_order_of_training(spark, tmp_path):
     # Later files are larger, and large files are read first.
     rows = [(i * 7 % 50, "word " * (1 + i * i * 5), i) for i in range(50)]
