@@ -109,8 +109,13 @@ def _extend(docs: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFrame:
 
     A longer repeat has a chosen run less than ``WINDOW`` words from each end, so no more words are compared.
     """
-    sides = F.explode(F.array(F.struct(F.lit(-1).alias("side"), F.col("first_word").alias("place")), F.struct(F.lit(1).alias("side"), F.col("end_word").alias("place"))))
-    ends = spans.select("*", sides.alias("end")).select("*", "end.*").drop("end")
+    # An end that another span of the document passes by as many words needs no comparison.
+    passed_left = F.max("end_word").over(Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(Window.unboundedPreceding, 1 - WINDOW)) >= F.col("first_word")
+    passed_right = F.min("first_word").over(Window.partitionBy("doc_id").orderBy("end_word").rangeBetween(WINDOW - 1, Window.unboundedFollowing)) <= F.col("end_word")
+    marked = spans.select("*", F.coalesce(passed_left, F.lit(False)).alias("left"), F.coalesce(passed_right, F.lit(False)).alias("right"))
+    side = lambda passed, sign, place: F.when(~F.col(passed), F.struct(F.lit(sign).alias("side"), F.col(place).alias("place")))
+    sides = F.explode(F.array_compact(F.array(side("left", -1, "first_word"), side("right", 1, "end_word"))))
+    ends = scratch.cut(marked.select(*spans.columns, sides.alias("end")).select(*spans.columns, "end.*"))
     places = ends.select("doc_id", "side", "place").union(ends.select("kept", "side", F.col("place") + F.col("shift"))).distinct()
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("side", "place")).alias("wanted"))
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "wanted")
@@ -118,11 +123,10 @@ def _extend(docs: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFrame:
     kept = around.select(F.col("doc_id").alias("kept"), "side", F.col("place").alias("kept_place"), F.col("near").alias("kept_near"))
     met = ends.withColumn("kept_place", F.col("place") + F.col("shift")).join(around, ["doc_id", "side", "place"]).join(kept, ["kept", "side", "kept_place"])
     more = F.size(F.array_intersect("near", "kept_near"))
-    moved = met.select("doc_id", "kept", "shift", "first_word", "end_word", "side", more.alias("more"))
-    by_side = lambda side: F.max(F.when(F.col("side") == side, F.col("more")))
-    return moved.groupBy("doc_id", "kept", "shift", "first_word", "end_word").agg(by_side(-1).alias("before"), by_side(1).alias("after")).select(
-        "doc_id", "kept", (F.col("first_word") - F.col("before")).alias("first_word"), (F.col("end_word") + F.col("after")).alias("end_word")
-    )
+    first = F.when(F.col("side") < 0, F.col("first_word") - more).otherwise(F.col("first_word"))
+    end = F.when(F.col("side") > 0, F.col("end_word") + more).otherwise(F.col("end_word"))
+    moved = met.select("doc_id", "kept", first.alias("first_word"), end.alias("end_word"))
+    return moved.union(spans.select("doc_id", "kept", "first_word", "end_word"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
