@@ -12,12 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, decision_list, embedding_dedup, license_scan, mixing, ngram_join, passages, quality_ranking, text_stats, token_files
+from linkrank.llm import bpe, decision_list, embedding_dedup, license_scan, mixing, ngram_join, passages, quality_ranking, text_stats, token_files, url_filter
 from linkrank.session import temporary_folder
 
 #: Id that ends each document in token files.
 END_ID = 2
 
+#: Web addresses whose verdict is known.
+URL_RULES = [
+    url_filter.Rule(True, "org"),
+    url_filter.Rule(False, "example.org", "/es/"),
+    url_filter.Rule(False, "example.org", "/en/1"),
+    url_filter.Rule(True, "com", "/fr/"),
+    url_filter.Rule(False, "com", "/de/"),
+]
+
 
 def read_definition(name: str, tokenizers: str | None = None) -> str:
     """The content of a tokenizer's JSON file, read once on the machine that plans the job."""
@@ -98,3 +107,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranking = quality_ranking.learn_ranking(docs, table(spark, tables_dir, "labels").where(~held_out()))
     scored = quality_ranking.score_documents(docs, ranking)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality_ranking.ACCEPTED).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and verdict of every web page's address, by rule or by the models learned from them."""
+    judged = url_filter.judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")

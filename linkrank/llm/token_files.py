@@ -81,14 +81,18 @@ def _units(words) -> tuple[np.ndarray, np.ndarray]:
     text.  Where a word ends in white space beyond ASCII, the next one stays with it.
     """
     data, end = words.data, words.end
-    last = [data[np.maximum(end - k, 0)] for k in (1, 2, 3)]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[end] = True
+    wide = end[data[end - 1] >= 0x80]
+    last = [data[np.maximum(wide - k, 0)] for k in (1, 2, 3)]
     blank = (last[1] == 0xC2) & ((last[0] == 0xA0) | (last[0] == 0x85))
     blank |= (last[2] == 0xE1) & (last[1] == 0x9A) & (last[0] == 0x80)
     blank |= (last[2] == 0xE2) & (last[1] == 0x80) & ((last[0] <= 0x8A) | np.isin(last[0], (0xA8, 0xA9, 0xAF)))
     blank |= (last[2] == 0xE2) & (last[1] == 0x81) & (last[0] == 0x9F)
     blank |= (last[2] == 0xE3) & (last[1] == 0x80) & (last[0] == 0x80)
-    start = np.unique(np.concatenate([words.offsets[:-1], end[~blank]]))
-    start = start[start < len(data)]
+    cut[wide[blank]] = False
+    cut[words.offsets[:-1]] = True
+    start = np.flatnonzero(cut[:-1])
     return start, np.searchsorted(start, words.offsets)
 
 
