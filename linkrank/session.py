@@ -77,20 +77,22 @@ class Scratch:
     """
 
     def __init__(self) -> None:
-        self._made: list[tuple[str, SparkSession, DataFrame]] = []
+        self._made: list[tuple[str, DataFrame]] = []
 
     def cut(self, df: DataFrame) -> DataFrame:
         made: dict[str, SparkSession] = {}
-        frame = _write(df, made)
-        self._made += [(path, spark, frame) for path, spark in made.items()]
+        try:
+            frame = _write(df, made)
+        finally:
+            # A job that fails half-way leaves nothing behind either.
+            _AT_EXIT.update(made)
+        self._made += [(path, frame) for path in made]
         return frame
 
     def close(self, *keep: DataFrame) -> None:
-        for path, spark, frame in self._made:
-            if any(frame is kept for kept in keep):
-                _AT_EXIT[path] = spark
-            else:
-                _remove(spark, path)
+        for path, frame in self._made:
+            if not any(frame is kept for kept in keep):
+                _remove(_AT_EXIT.pop(path), path)
         self._made = []
 
 
