@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import induced_subgraph, weighted_edges
 from linkrank.operators.sizing import BROADCAST_ROWS, Sized, sized
+from linkrank.operators.standing_graph import StandingGraph
 from linkrank.session import cut_lineage
 
 ROUNDS = 25
@@ -140,18 +141,6 @@ def hub_step(edges: DataFrame, authorities: DataFrame, by: Sequence[str] = ()) -
     return normalize_scores(sum_scores(hub_contributions(edges, authorities, None, by), by), by)
 
 
-def _hint(vector: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(vector) if small else vector
-
-
-def _raw_authority(edges: DataFrame, hubs: DataFrame, by: Sequence[str], small: bool = False) -> DataFrame:
-    return sum_scores(authority_contributions(edges, _hint(hubs, small), by), by)
-
-
-def _raw_hub(edges: DataFrame, authorities: DataFrame, by: Sequence[str], small: bool = False) -> DataFrame:
-    return sum_scores(hub_contributions(edges, _hint(authorities, small), None, by), by)
-
-
 def _finish(base: DataFrame, auth: DataFrame, hub: DataFrame, by: Sequence[str]) -> DataFrame:
     by = list(by)
     keys = [*by, "id"]
@@ -182,26 +171,27 @@ def hits_on_graph(
     by: Sequence[str] = (),
     iterations: int = ROUNDS,
     rounds_per_cut: int = ROUNDS_PER_CUT,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """HITS over a prepared weighted graph: one row per base node ``*by, id, authority, hub``.
 
-    Score vectors never hold more rows than ``base``; they are broadcast to
-    the graph's tasks when ``base`` is under the broadcast bound, so the
-    graph itself is never shuffled between rounds.
+    Score vectors never hold more rows than ``base``; the links are not moved between
+    rounds, whatever its size (see ``StandingGraph``).
     """
     by = list(by)
-    small = base.count() <= BROADCAST_ROWS
+    links = StandingGraph(graph, base.count(), by, broadcast_rows)
     hubs = init_scores(base, by)
     auth = None
     for done in range(1, iterations + 1):
-        auth = _raw_authority(graph, hubs, by, small)
+        auth = links.pass_scores(hubs, "src")
         if done == iterations:  # both vectors are results: hubs start from the written one
             auth = cut_lineage(auth)
-        hubs = _raw_hub(graph, auth, by, small)
+        hubs = links.pass_scores(auth, "dst")
         if done % rounds_per_cut == 0 or done == iterations:
             if done == iterations:
                 auth = normalize_scores(auth, by)
             hubs = normalize_scores(cut_lineage(hubs), by)
+    links.close()
     if auth is None:
         return _finish(base, base.select(*by, "id", F.lit(0.0).alias("score")).limit(0), hubs, by)
     return _finish(base, auth, hubs, by)
@@ -213,6 +203,7 @@ def hits(
     by: Sequence[str] = (),
     iterations: int = ROUNDS,
     rounds_per_cut: int = ROUNDS_PER_CUT,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """HITS on the links with both ends in ``base``: ``*by, id, authority, hub``.
 
@@ -222,7 +213,7 @@ def hits(
     """
     nodes = base if isinstance(base, Sized) else sized(base.select(*by, "id"))
     graph = prepare_hits_graph(edges, nodes, by)
-    return hits_on_graph(graph, nodes.frame, by, iterations, rounds_per_cut)
+    return hits_on_graph(graph, nodes.frame, by, iterations, rounds_per_cut, broadcast_rows)
 
 
 def _l1_change(old: DataFrame, new: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -240,6 +231,7 @@ def hits_converged(
     base: DataFrame,
     tolerance: float = 1e-10,
     max_rounds: int = 1000,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """HITS run until a round moves neither vector by more than ``tolerance`` (L1).
 
@@ -248,19 +240,19 @@ def hits_converged(
     """
     nodes = sized(base.select("id"))
     base = nodes.frame
-    small = nodes.rows <= BROADCAST_ROWS
-    graph = prepare_hits_graph(edges, nodes)
+    links = StandingGraph(prepare_hits_graph(edges, nodes), nodes.rows, (), broadcast_rows)
     hubs = init_scores(base)
     auth = base.select("id", F.lit(0.0).alias("score")).limit(0)
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        new_auth = normalize_scores(cut_lineage(_raw_authority(graph, hubs, (), small)))
-        new_hubs = normalize_scores(cut_lineage(_raw_hub(graph, new_auth, (), small)))
+        new_auth = normalize_scores(cut_lineage(links.pass_scores(hubs, "src")))
+        new_hubs = normalize_scores(cut_lineage(links.pass_scores(new_auth, "dst")))
         change = _l1_change(auth, new_auth, ()).crossJoin(
             _l1_change(hubs, new_hubs, ()).withColumnRenamed("d", "dh")
         ).first()
         auth, hubs = new_auth, new_hubs
         if change["d"] <= tolerance and change["dh"] <= tolerance:
             break
+    links.close()
     return _finish(base, auth, hubs, ()).withColumn("rounds", F.lit(rounds).cast("int"))

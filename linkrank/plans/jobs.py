@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import approx, graph as graph_ops, quality, search
 from linkrank.operators.ordering import position_desc, top_k
 from linkrank.operators.graph import weighted_edges
+from linkrank.operators.pagerank import pagerank as run_pagerank
 from linkrank.operators.scoring import (
     ROUNDS,
     hits_on_graph,
@@ -303,6 +304,14 @@ def global_hits(spark: SparkSession, tables_dir: str, iterations: int = ROUNDS)
     return hits_on_graph(graph, nodes, (), iterations)
 
 
+def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``id, title, score``: PageRank over the whole link graph."""
+    g = link_graph(spark, tables_dir).materialized()
+    nodes = cut_lineage(graph_ops.graph_nodes(g.links.adjacency, g.edges))
+    scores = run_pagerank(g.edges, nodes)
+    return scores.join(g.titles.titles, "id", "left").select("id", "title", "score")
+
+
 def related_pages(spark: SparkSession, tables_dir: str, page: int = 500) -> DataFrame:
     """``id, title, shared_sources, similarity`` of pages linked from the same pages as ``page``."""
     g = link_graph(spark, tables_dir).materialized()
@@ -484,6 +493,16 @@ def link_lines_stream_ingest(spark: SparkSession, tables_dir: str, out: str | No
     return read_ingested(spark, out)[0]
 
 
+def link_update_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the link updates as a stream to the link lines; return the current adjacency rows."""
+    from linkrank.streaming.link_updates import current_links, start_link_updates
+
+    out = out or scratch_path(spark, "link-updates")
+    lines = read_line_table(spark, _path(tables_dir, LINK_LINES))
+    start_link_updates(spark, lines, _path(tables_dir, LINK_UPDATES), out).awaitTermination()
+    return current_links(spark, out)
+
+
 def streaming_link_share(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, out: str | None = None) -> DataFrame:
     """Keep the term's link-share ranking current over a stream of link lines; return the last one."""
     from linkrank.streaming.link_share import current_ranking, start_link_share_stream

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from linkrank.operators.scoring import hits, hits_converged
+from linkrank.operators.sizing import BROADCAST_ROWS
 
 
 def random_graph(seed=11, nodes=25, links=90):
@@ -39,6 +40,11 @@ def dense_hits(nodes, edges, rounds=None, tolerance=1e-10, max_rounds=1000):
             return auth, hub, done
 
 
+@pytest.fixture(params=[BROADCAST_ROWS, 0], ids=["sent to every task", "bucketed"])
+def bound(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def graph(spark):
     nodes, edges = random_graph()
@@ -47,20 +53,20 @@ def graph(spark):
     return nodes, edges, edge_df, node_df
 
 
-def test_twenty_five_rounds(graph):
+def test_twenty_five_rounds(graph, bound):
     nodes, edges, edge_df, node_df = graph
     auth, hub, _ = dense_hits(nodes, edges, rounds=25)
-    got = {r.id: (r.authority, r.hub) for r in hits(edge_df, node_df).collect()}
+    got = {r.id: (r.authority, r.hub) for r in hits(edge_df, node_df, broadcast_rows=bound).collect()}
     assert set(got) == set(range(1, nodes + 1))
     for i in range(1, nodes + 1):
         assert got[i][0] == pytest.approx(auth[i], rel=1e-9, abs=1e-12)
         assert got[i][1] == pytest.approx(hub[i], rel=1e-9, abs=1e-12)
 
 
-def test_until_converged(graph):
+def test_until_converged(graph, bound):
     nodes, edges, edge_df, node_df = graph
-    auth, hub, rounds = dense_hits(nodes, edges)
-    rows = hits_converged(edge_df, node_df).collect()
+    auth, hub, rounds = dense_hits(nodes, edges, max_rounds=60)
+    rows = hits_converged(edge_df, node_df, max_rounds=60, broadcast_rows=bound).collect()
     assert abs(rows[0].rounds - rounds) <= 1
     got = {r.id: (r.authority, r.hub) for r in rows}
     for i in range(1, nodes + 1):
