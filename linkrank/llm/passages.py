@@ -1,6 +1,7 @@
-"""Passages that repeat across documents, found by runs of words that they share.
+"""Passages that repeat across documents: similar paragraphs, and runs of words that are the same.
 
-Passages start and end anywhere, so the runs to compare are chosen by content: one of
+Paragraphs that are copies up to small changes are found by their MinHashes (see ``paragraphs``).  Other
+passages start and end anywhere, so the runs to compare are chosen by content: one of
 ``RUN`` words starts wherever a word's hash is the least of some ``WINDOW`` words in a
 row, which picks the same places in every copy of a passage.  Each run is kept where it
 stands first in the document with the smallest id, and repeated in all others.
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.columns import free_name
+from linkrank.llm.paragraphs import repeated_paragraphs
 from linkrank.llm.words import mix, split_words
 from linkrank.session import Scratch
 
@@ -134,8 +136,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; other columns are left aside.  Words count from
     0 and ``end_word`` is the first one after the passage; ``kept_doc_id`` is the smallest
-    id of the documents that keep a part of it.  A passage reaches as far as its words
-    agree with the kept ones; two with a single word between them make one.  Letters A-Z and a-z count as equal.
+    id of the documents that keep a part of it.  A passage is a whole paragraph that is similar
+    to a kept one, or reaches as far as its words agree with the kept ones; two with a single
+    word between them make one.  Letters A-Z and a-z count as equal.
     Passages within one document, and texts of fewer than ``RUN`` words, null ones
     included, give no row.
     """
@@ -149,7 +152,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Runs at the same distance from their kept places belong together.
     spans = _join_spans(copies.select("doc_id", "kept", "shift", F.col("at").alias("first_word"), (F.col("at") + RUN).alias("end_word")), ["doc_id", "kept", "shift"], 0)
     spans = _extend(docs, scratch.cut(spans), scratch)
-    joined = _join_spans(spans, ["doc_id"], 1)
+    joined = _join_spans(spans.unionByName(repeated_paragraphs(docs)), ["doc_id"], 1)
     result = scratch.cut(joined.select("doc_id", "first_word", "end_word", F.col("kept").alias("kept_doc_id")))
     scratch.close(result)
     return result

@@ -100,6 +100,14 @@ def hash_spans(data: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(values, start) * _powers(_INVERSE, len(data))[start])
 
 
+def hash_runs(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of words (given by their ``hashes``) from one begin to the next (or the end)."""
+    if not len(begin):
+        return np.zeros(0, np.uint64)
+    values = hashes * _powers(_BASE, len(hashes))[: len(hashes)]
+    return mix(np.add.reduceat(values, begin) * _powers(_INVERSE, len(hashes))[begin])
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within a text, and the index of each text's first run.
 
