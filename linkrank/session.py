@@ -11,9 +11,12 @@ from __future__ import annotations
 import atexit
 import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, or raise if none is set."""
@@ -58,10 +61,22 @@ def _write(df: DataFrame, made: dict[str, SparkSession]) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     made[path] = spark
-    df.write.parquet(path)
+    with _shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a job's shuffle files when it ends: its result is a table, and nothing reads them again."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process made, on whatever file system holds it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
