@@ -141,7 +141,7 @@ def notices(pages: DataFrame) -> DataFrame:
         """The nearest template, unless the words outside the templates rule it out at their least weight."""
         own = Counter(tokens)
         shared = list(own.keys() & index.keys())
-        if len(shared) < 2:
+        if not shared:
             return None
         at = [index[t] for t in shared]
         numbers = np.array([own[t] for t in shared])

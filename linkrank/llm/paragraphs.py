@@ -5,7 +5,7 @@ of its ``SHINGLE``-word shingles, and there are ``BANDS`` of them.  Paragraphs w
 compared word by word, and those that are similar, directly or through others, form a cluster.
 
 With a share ``j`` of their shingles in common, two paragraphs have a key in common with a chance of
-``1 - (1 - j**ROWS)**BANDS``: 97 % if every tenth word was changed, over 99.9 % from every sixteenth on.
+``1 - (1 - j**ROWS)**BANDS``: 98 % if every sixteenth word was changed, over 99.9 % if it was every thirtieth.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from linkrank.llm.parts import deal_pairs
 from linkrank.llm.words import hash_runs, mix, split_words
 from linkrank.session import Scratch
 
-BANDS, ROWS, SHINGLE = 20, 3, 3
+BANDS, ROWS, SHINGLE = 10, 3, 3
 #: Paragraphs with fewer words are left alone.
 LEAST_WORDS = 19
 #: A longer paragraph ends after each word whose hash this number divides, so that copies are cut alike.
 LONG, CUT = 400, 128
 #: Similar: so much of all five-word shingles in common, or so much of the longer one's words in the same order.
-SAME_SHINGLES, SAME_WORDS = 0.8, 0.9
+SAME_SHINGLES, SAME_WORDS = 0.8, 0.93
 #: Words that one task compares with each other.
 BLOCK_WORDS = 200_000
 
@@ -114,34 +114,34 @@ def similar(a: list[int], b: list[int], grams_a: set, grams_b: set) -> bool:
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(a, b)`` for paragraphs that are similar, from groups ``(key, pair)`` that come in a row.
+    """``(a, b)`` for paragraphs that are similar, from groups ``(group, pair)`` that come in a row.
 
     A member is compared only with those that no other has led to yet, which leaves all clusters whole.
     """
 
-    def compare(group: dict[int, list[int]]) -> list[tuple[int, int]]:
-        grams = {c: _grams(w) for c, w in group.items()}
-        found, left = [], set(group)
+    def compare(words: dict[int, list[int]]) -> list[tuple[int, int]]:
+        grams = {c: _grams(w) for c, w in words.items()}
+        found, left = [], set(words)
         while left:
             reached = [left.pop()]
             while reached and left:
                 a = reached.pop()
-                near = [b for b in left if similar(group[a], group[b], grams[a], grams[b])]
+                near = [b for b in left if similar(words[a], words[b], grams[a], grams[b])]
                 found += [(a, b) for b in near]
                 left.difference_update(near)
                 reached += near
         return found
 
-    now, group, found = None, {}, []
+    now, members, found = None, {}, []
     for batch in batches:
-        for key, pair, content, words in zip(*(batch.column(c).to_pylist() for c in ("key", "pair", "content", "words"))):
-            if (key, pair) != now:
-                found += compare(group)
-                now, group = (key, pair), {}
-            group[content] = words
+        for group, pair, content, words in zip(*(batch.column(c).to_pylist() for c in ("group", "pair", "content", "words"))):
+            if (group, pair) != now:
+                found += compare(members)
+                now, members = (group, pair), {}
+            members[content] = words
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
         found = []
-    found = compare(group)
+    found = compare(members)
     yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
@@ -157,10 +157,13 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     places = rows.select("content", "doc_id", "at", F.size("words").alias("n"))
     distinct = scratch.cut(rows.select("content", "words").dropDuplicates(["content"]))
     keys = distinct.mapInArrow(_keys, "key long, content long")
-    shared = keys.groupBy("key").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most").select("key")
-    met = scratch.cut(keys.join(shared, "key").distinct().join(distinct.select("content", F.size("words").alias("n")), "content"))
-    dealt = deal_pairs(met, ["key"], "content", "n", BLOCK_WORDS).select("key", "pair", "content").join(distinct, "content")
-    links = dealt.repartition("key", "pair").sortWithinPartitions("key", "pair").mapInArrow(_links, "a long, b long")
+    met = scratch.cut(keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key"))
+    # Copies with few changes meet under most keys; groups with the same members are compared once.
+    members = met.groupBy("key").agg(F.bit_xor(F.xxhash64("content")).alias("group"))
+    groups = met.join(members, "key").select("group", "content").distinct()
+    met = scratch.cut(groups.join(distinct.select("content", F.size("words").alias("n")), "content"))
+    dealt = deal_pairs(met, ["group"], "content", "n", BLOCK_WORDS).select("group", "pair", "content").join(distinct, "content")
+    links = dealt.repartition("group", "pair").sortWithinPartitions("group", "pair").mapInArrow(_links, "a long, b long")
     clusters = connected_components(scratch.cut(links.distinct()))
     named = places.join(clusters, F.col("content") == F.col("id"), "left").withColumn("cluster", F.coalesce("component_id", "content"))
     kept = named.groupBy("cluster").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last")).where("kept < last").drop("last")

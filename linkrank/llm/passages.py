@@ -142,6 +142,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Passages within one document, and texts of fewer than ``RUN`` words, null ones
     included, give no row.
     """
+    paragraphs = repeated_paragraphs(docs)
     scratch = Scratch()
     rows = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_runs, "content long, doc_id long, at int")
     shared = scratch.cut(rows.groupBy("content").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last")).where("kept != last").drop("last"))
@@ -152,7 +153,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Runs at the same distance from their kept places belong together.
     spans = _join_spans(copies.select("doc_id", "kept", "shift", F.col("at").alias("first_word"), (F.col("at") + RUN).alias("end_word")), ["doc_id", "kept", "shift"], 0)
     spans = _extend(docs, scratch.cut(spans), scratch)
-    joined = _join_spans(spans.unionByName(repeated_paragraphs(docs)), ["doc_id"], 1)
+    joined = _join_spans(spans.unionByName(paragraphs), ["doc_id"], 1)
     result = scratch.cut(joined.select("doc_id", "first_word", "end_word", F.col("kept").alias("kept_doc_id")))
     scratch.close(result)
     return result

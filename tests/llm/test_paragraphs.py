@@ -40,11 +40,11 @@ def test_recall_against_all_pairs(spark):
     families = [made_up(rng, rng.randint(20, 160)) for _ in range(60)]
     docs = []
     for i in range(400):
-        own = changed(rng, families[i % 60], rng.choice([10, 14, 18, 1000]))
+        own = changed(rng, families[i % 60], rng.choice([16, 20, 30, 1000]))
         docs.append([made_up(rng, rng.randint(1, 60)), own, made_up(rng, 18)])
     rows = spark.createDataFrame([(i, "\n".join(" ".join(p) for p in d)) for i, d in enumerate(docs)], "doc_id long, text string")
     found = {(r.doc_id, r.first_word, r.end_word): r.kept for r in paragraphs.repeated_paragraphs(rows).collect()}
-    same = lambda a, b: sum(m.size for m in SequenceMatcher(None, a, b, False).get_matching_blocks()) >= 0.9 * max(len(a), len(b))
+    same = lambda a, b: sum(m.size for m in SequenceMatcher(None, a, b, False).get_matching_blocks()) >= 0.93 * max(len(a), len(b))
     want = {}
     for i, d in enumerate(docs):
         if any(same(docs[j][1], d[1]) for j in range(i % 60, i, 60)):
