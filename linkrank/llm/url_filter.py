@@ -25,6 +25,8 @@ ORDER = 4
 EDGE = "\x02"
 #: Steps in which the line between the verdicts is sought.
 STEP = 0.01
+#: The most grams of a model that are sent to every task, some hundred megabytes.
+BROADCAST_GRAMS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     distinct = ruled.groupBy(F.col(name["text"]).alias("text")).agg(F.first(F.col(name["rule"]).allow).alias("allow"))
     texts = scratch.cut(distinct.withColumn("text_id", F.monotonically_increasing_id()))
     held_out = F.crc32("text") % 5 == 0
-    gains = sized(learn_models(texts.select("text", F.when(~held_out, F.col("allow")).alias("allow")))).for_join()
+    gains = sized(learn_models(texts.select("text", F.when(~held_out, F.col("allow")).alias("allow")))).for_join(BROADCAST_GRAMS)
     scores = scratch.cut(texts.join(score_texts(texts, gains), "text_id"))
     line = calibrate(scores.where(held_out & F.col("allow").isNotNull()))
     scratch.close(scores)
