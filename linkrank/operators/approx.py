@@ -3,18 +3,14 @@
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
   registers merge map-side, so no distinct set is ever shuffled;
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``);
-* heavy hitters use a Misra-Gries summary per task (Agarwal et al., "Mergeable
-  Summaries", PODS 2012): each task keeps at most ``counters`` ids, the
-  summaries are summed by id, and every estimate undercounts by at most
-  ``links / (counters + 1)``.
+* heavy hitters use Spark's frequent-items sketch (``approx_top_k``), one per task,
+  merged at the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,56 +47,17 @@ def approx_in_link_quantiles(edges: DataFrame, quantiles: Sequence[float] = QUAN
     )
 
 
-def _misra_gries(counters: int):
-    """A mapInPandas function keeping a Misra-Gries summary of ``dst`` per task."""
-
-    def reduce_summary(counts: pd.Series) -> pd.Series:
-        if len(counts) <= counters:
-            return counts
-        values = counts.to_numpy()
-        cut = np.partition(values, len(values) - counters - 1)[len(values) - counters - 1]
-        kept = counts - cut
-        return kept[kept > 0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch["dst"].value_counts()
-            summary = reduce_summary(summary.add(counts, fill_value=0).astype("int64"))
-        ids = summary.index.to_numpy(dtype="int64")
-        yield pd.DataFrame(
-            {
-                "id": pd.array(list(ids) + [None], dtype="Int64"),
-                "count": np.append(summary.to_numpy(dtype="int64"), seen),
-            }
-        )
-
-    return run
-
-
-def approx_most_linked_pages(
-    edges: DataFrame,
-    counters: int = 4000,
-    report_share: float = 0.004,
-) -> DataFrame:
+def approx_most_linked_pages(edges: DataFrame, tracked: int = 20_000, report_share: float = 0.004) -> DataFrame:
     """Heavily linked targets in one pass: ``id, in_links_estimate``.
 
-    Reports every id whose summed Misra-Gries estimate reaches
-    ``report_share`` of all links.  Estimates undercount by at most
-    ``links / (counters + 1)``; with the defaults every target holding at
-    least 0.5% of the links is reported and none below 0.25% is.
+    Reports every id whose estimate reaches ``report_share`` of all links.  Estimates are off by
+    less than ``3 * links / tracked``; with the defaults every target holding at least 0.5% of the links
+    is reported and none below 0.25% is.
     """
-    summaries = edges.select("dst").mapInPandas(_misra_gries(counters), "id bigint, count bigint")
-    merged = summaries.groupBy("id").agg(F.sum("count").alias("estimate"))
-    total = merged.where(F.col("id").isNull()).select(F.col("estimate").alias("links"))
-    return (
-        merged.where(F.col("id").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("estimate") >= F.lit(report_share) * F.col("links"))
-        .select("id", F.col("estimate").cast("bigint").alias("in_links_estimate"))
-    )
+    most = int(1 / report_share) + 1  # no more ids can hold such a share
+    sketch = edges.agg(F.expr(f"approx_top_k(dst, {most}, {tracked})").alias("top"), F.count("*").alias("links"))
+    rows = sketch.select("links", F.explode("top").alias("page"))
+    return rows.where(F.col("page.count") >= report_share * F.col("links")).select(F.col("page.item").alias("id"), F.col("page.count").alias("in_links_estimate"))
 
 
 def approx_base_set_sizes(
