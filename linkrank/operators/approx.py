@@ -2,6 +2,7 @@
 
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
   registers merge map-side, so no distinct set is ever shuffled;
+* sizes of base sets come from mergeable sketches (``hll_sketch_agg``), one per page, merged per term;
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``);
 * heavy hitters use Spark's frequent-items sketch (``approx_top_k``), one per task,
   merged at the end.
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from linkrank.operators.quality import in_link_counts
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
+# 2**14 registers keep a sketch's standard error under 1 %.
+SKETCH_BITS = 14
 
 
 def approx_distinct_nodes(adjacency: DataFrame, edges: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -60,27 +63,22 @@ def approx_most_linked_pages(edges: DataFrame, tracked: int = 20_000, report_sha
     return rows.where(F.col("page.count") >= report_share * F.col("links")).select(F.col("page.item").alias("id"), F.col("page.count").alias("in_links_estimate"))
 
 
-def approx_base_set_sizes(
-    edges: DataFrame,
-    root_pairs: DataFrame,
-    terms: DataFrame,
-    rsd: float = 0.01,
-) -> DataFrame:
-    """``term, base_size_estimate`` per term from a HyperLogLog++ sketch of its base set.
+def neighbour_sketches(edges: DataFrame) -> DataFrame:
+    """``id, neighbours``: for each page, one sketch of the pages that it links to or that link to it.
 
-    The base-set members are never de-duplicated exactly: root ids, link
-    targets and link sources feed one sketch per term.  Terms with an empty
-    base set get exactly 0.
+    The sketches can be stored and serve any number of term batches.
     """
-    roots = root_pairs.select("term", "id")
-    outs = edges.join(roots.withColumnRenamed("id", "src"), "src").select("term", F.col("dst").alias("id"))
-    ins = edges.join(roots.withColumnRenamed("id", "dst"), "dst").select("term", F.col("src").alias("id"))
-    sketches = (
-        roots.unionByName(outs)
-        .unionByName(ins)
-        .groupBy("term")
-        .agg(F.approx_count_distinct("id", rsd).cast("double").alias("base_size_estimate"))
-    )
-    return terms.select("term").join(sketches, "term", "left").select(
-        "term", F.coalesce("base_size_estimate", F.lit(0.0)).alias("base_size_estimate")
-    )
+    ends = edges.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("other")), F.struct(F.col("dst").alias("id"), F.col("src").alias("other")))).alias("end"))
+    return ends.select("end.*").groupBy("id").agg(F.hll_sketch_agg("other", SKETCH_BITS).alias("neighbours"))
+
+
+def approx_base_set_sizes(sketches: DataFrame, root_pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term, base_size_estimate`` per term, merged from the neighbour sketches of its root pages.
+
+    No link is read: ``sketches`` holds a row per page (see ``neighbour_sketches``) and ``root_pairs``
+    the ``term, id`` of each root page.  Terms with an empty base set get exactly 0.
+    """
+    around = sketches.join(root_pairs.select("term", "id"), "id").groupBy("term").agg(F.hll_union_agg("neighbours").alias("sketch"))
+    roots = root_pairs.groupBy("term").agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"))
+    sizes = around.unionByName(roots).groupBy("term").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("size"))
+    return terms.select("term").join(sizes, "term", "left").select("term", F.coalesce("size", F.lit(0.0)).alias("base_size_estimate"))

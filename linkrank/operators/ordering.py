@@ -7,8 +7,9 @@ row into one task.  These helpers number and rank without that funnel:
   block, turns the counts into offsets with a window over the (small) block
   table, and numbers rows inside each block, a group that can never exceed
   the block width;
-* ``rank_desc`` ranks distinct score values, not rows, and joins the rank back;
-  a hot score value shared by many rows is a single row of that table;
+* ``rank_desc`` ranks distinct score values, not rows, in ranges with running
+  offsets, and joins the rank back; a hot score value shared by many rows is a
+  single row of that table;
 * ``top_k_with_ties`` uses ``rank() <= k``, which Spark plans with a partial
   per-task group limit before the shuffle.
 """
@@ -18,16 +19,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 16
-
+from linkrank.session import cut_lineage
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
-    if not keys:
-        return None
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+BLOCK_BITS = 16
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -75,18 +72,23 @@ def rank_desc(df: DataFrame, score_col: str, out_col: str = "rank", by: Sequence
     """Add ``out_col`` = 1 + number of rows of the same ``by`` group with a higher score.
 
     Null scores rank after every non-null score and tie with each other.
+    The distinct scores are range-partitioned and written with their range's
+    number; rows are then counted within each range, and only the ranges'
+    totals run through one window per group.
     """
     by = list(by)
+    order = F.col(score_col).desc_nulls_last()
     counts = df.groupBy(*by, score_col).agg(F.count(F.lit(1)).alias("__n"))
-    higher = (
-        Window.partitionBy(*by)
-        .orderBy(F.col(score_col).desc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranks = counts.select(
-        *by,
-        score_col,
-        (F.coalesce(F.sum("__n").over(higher), F.lit(0)) + 1).alias(out_col),
+    ranges = cut_lineage(counts.repartitionByRange(*by, order).withColumn("__range", F.spark_partition_id()))
+
+    def before(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = ranges.groupBy(*by, "__range").agg(F.sum("__n").alias("__total"))
+    offsets = totals.select(*by, "__range", F.coalesce(F.sum("__total").over(before(*by).orderBy("__range")), F.lit(0)).alias("__offset"))
+    within = F.coalesce(F.sum("__n").over(before(*by, "__range").orderBy(order)), F.lit(0))
+    ranks = join_on_keys(ranges.withColumn("__within", within), offsets, [*by, "__range"]).select(
+        *by, score_col, (F.col("__offset") + F.col("__within") + 1).alias(out_col)
     )
     return join_on_keys(df, ranks, [*by, score_col])
 

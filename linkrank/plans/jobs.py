@@ -478,7 +478,7 @@ def approx_base_set_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = link_graph(spark, tables_dir).materialized()
     terms = _terms(spark, tables_dir)
     roots = sized(batch_search.term_roots(g, terms).select("term", "id"))
-    return approx.approx_base_set_sizes(g.edges, roots.for_join(), terms)
+    return approx.approx_base_set_sizes(approx.neighbour_sketches(g.edges), roots.for_join(), terms)
 
 
 # ---------------------------------------------------------------- streams

@@ -42,3 +42,15 @@ def test_top_k_and_ties(spark):
     df = spark.createDataFrame(rows, "id bigint, score double")
     assert [r.id for r in top_k(df, "score", "id", 3).orderBy("position").collect()] == [2, 1, 3]
     assert sorted(r.id for r in top_k_with_ties(df, "score", 2).collect()) == [1, 2, 3]
+
+
+def test_distinct_scores_are_ranked_without_a_single_window(spark):
+    df = spark.range(5000).selectExpr("id", "cast(id * 7919 % 5000 as double) as score", "id % 3 as g")
+    ranked = rank_desc(df, "score", by=["g"]).collect()
+    for g in range(3):
+        scores = sorted((r.score for r in ranked if r.g == g), reverse=True)
+        assert all(scores[r.rank - 1] == r.score for r in ranked if r.g == g)
+    overall = rank_desc(df, "score")
+    assert all(r["rank"] == 5000 - r.score for r in overall.collect())
+    # The one window without a key adds up the totals of the ranges.
+    assert "windowspecdefinition(score" not in overall._jdf.queryExecution().optimizedPlan().toString()
