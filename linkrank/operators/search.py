@@ -18,6 +18,7 @@ from linkrank.operators.title_index import match_terms
 # Most terms that are compared with every title: 290 of them take a fifth of the index's time.
 DIRECT_TERMS = 1000
 
+
 def root_set(titles: DataFrame, term: str) -> DataFrame:
     """Titles that contain ``term`` as a substring: ``id, title``.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import approx, graph as graph_ops, quality, search
+from linkrank.operators import approx, graph as graph_ops, quality, search, word_search
 from linkrank.operators.ordering import position_desc, top_k
 from linkrank.operators.graph import weighted_edges
 from linkrank.operators.pagerank import pagerank as run_pagerank
@@ -45,7 +45,7 @@ from linkrank.session import cut_lineage, scratch_path
 from linkrank.sinks import text as sinks
 from linkrank.sources.lines import read_line_table
 from linkrank.sources.links import parse_link_lines, updated_lines
-from linkrank.sources.requests import distinct_terms, read_requests
+from linkrank.sources.requests import distinct_requests, distinct_terms, read_requests
 from linkrank.sources.titles import number_titles
 
 # Search term used when a job is run without one.
@@ -449,6 +449,20 @@ def request_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_search.request_match_counts(link_graph(spark, tables_dir), requests_table(spark, tables_dir))
 
 
+def keyword_search(spark: SparkSession, tables_dir: str, k: int = batch_search.TOP_K) -> DataFrame:
+    """Per request, the titles that fit the words of its term best."""
+    g = link_graph(spark, tables_dir)
+    return word_search.keyword_search(distinct_requests(requests_table(spark, tables_dir)), g.titles.titles, g.edges, k)
+
+
+def suggest_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested term that no title contains, the closest words that titles do hold."""
+    titles = link_graph(spark, tables_dir).titles.titles
+    terms = _terms(spark, tables_dir)
+    matched = search.root_set_batch(titles, terms).select("term").distinct()
+    return word_search.suggest_terms(terms.join(matched, "term", "left_anti"), titles)
+
+
 def base_set_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested term: root, base and link counts."""
     return batch_search.base_set_stats(link_graph(spark, tables_dir), requests_table(spark, tables_dir))
