@@ -192,7 +192,8 @@ def scan_licences(found: DataFrame) -> DataFrame:
 
     ``inherited_from`` is the directory whose licence a page without a notice takes,
     null for a page's own.  Of several licences stated for a directory the most
-    frequent holds, then the first by name.
+    frequent holds, then the first by name.  Every row is kept; only its path decides what
+    it inherits, so pages with equal ids or none keep apart.
     """
     directory = F.regexp_extract("path", r"^(.*/)[^/]*$", 1)
     speaks = found.where(F.col("licence").isNotNull() & (F.col("titled") | F.col("path").rlike(LICENCE_FILE))).select(directory.alias("directory"), "licence")
@@ -200,9 +201,9 @@ def scan_licences(found: DataFrame) -> DataFrame:
     stated = stated.groupBy("directory").agg(F.min_by("licence", F.struct(-F.col("count"), "licence")).alias("above"))
     parts = F.split("path", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")))
-    open_pages = found.where(F.col("licence").isNull() & F.col("path").contains("/")).select("page_id", F.explode(above).alias("directory"))
-    nearest = open_pages.join(stated, "directory").groupBy("page_id").agg(F.max_by(F.struct("directory", "above"), F.length("directory")).alias("near"))
-    return found.join(nearest, "page_id", "left").select(
+    open_pages = found.where(F.col("licence").isNull() & F.col("path").contains("/")).select("path").distinct().select("path", F.explode(above).alias("directory"))
+    nearest = open_pages.join(stated, "directory").groupBy("path").agg(F.max_by(F.struct("directory", "above"), F.length("directory")).alias("near"))
+    return found.join(nearest, "path", "left").select(
         "page_id",
         "path",
         F.coalesce("licence", "near.above").alias("licence"),

@@ -93,3 +93,10 @@ def test_full_texts_and_file_headers(spark):
     rows.append((2000, "http://s0.example/file", "<p>hello</p>"))
     found = license_scan.scan_licences(license_scan.notices(spark.createDataFrame(rows, "page_id long, url string, html string")))
     assert {r.page_id: r.licence for r in found.collect() if r.licence} == want | {2000: "Apache-2.0"}
+
+
+def test_pages_with_equal_ids_or_none_inherit_by_path(spark):
+    rows = [(1, "a.org/x/LICENSE", "MIT"), (1, "a.org/x/page", None), (1, "b.org/x/page", None), (None, "a.org/x/y/page", None), (2, None, None)]
+    found = spark.createDataFrame([(*r, 1.0 if r[2] else None, False) for r in rows], "page_id long, path string, licence string, similarity double, titled boolean")
+    got = {r.path: r.licence for r in license_scan.scan_licences(found).collect()}
+    assert got == {"a.org/x/LICENSE": "MIT", "a.org/x/page": "MIT", "b.org/x/page": None, "a.org/x/y/page": "MIT", None: None}
