@@ -36,6 +36,23 @@ def test_same_links_as_all_pairs(spark, monkeypatch, task):
     assert {got[i] for i in extreme} == {(1, extreme[0], True), (1, extreme[0], False)}
 
 
+def test_rows_without_an_id_or_with_the_same(spark):
+    rows = [(None, [1.0, 0.0]), (7, [1.0, 0.1]), (7, [0.0, 1.0]), (None, [-1.0, 0.0]), (None, [-1.0, 0.1]), (None, None), (3, None)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    want = [(None, 1, 7, False), (7, 1, 7, True), (7, 0, 7, True), (None, 1, None, True), (None, 1, None, True), (None, 0, None, True), (3, 0, 3, True)]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
+def test_few_near_copies_among_many_vectors(spark):
+    # Made-up vectors: 2,000 unrelated ones and ten near copies.
+    rng = np.random.default_rng(2)
+    apart = rng.standard_normal((2000, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate([*apart, *(apart[:10] + rng.standard_normal((10, 64)) * 0.05)])]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    linked = {r.vec_id: r.component_id for r in found.where("n_links > 0").collect()}
+    assert linked == {i: i % 2000 for i in [*range(10), *range(2000, 2010)]}
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_duplicate_vectors(empty).collect() == []

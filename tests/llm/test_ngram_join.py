@@ -70,6 +70,35 @@ def test_trie_links_on_random_sets():
         assert [label[i] for i in range(25)] == list(ngram_join.trie_links(sets, 85))
 
 
+def test_pages_of_one_template_stay_apart(spark):
+    # Made-up pages: 60 % of the words are a template's; three pages have near copies.
+    rng = random.Random(4)
+    words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+    template = words(120)
+    pages = [template + words(80) for _ in range(600)]
+    pages += [page[:-1] + words(1) for page in pages[:3]]
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    classes = ngram_join.set_profiles(docs, 5).withColumnRenamed("doc_id", "rep")
+    groups = {r.id: r.component_id for r in ngram_join.similar_groups(classes, 80).collect()}
+    assert groups == {i: i % 600 for i in (0, 1, 2, 600, 601, 602)}
+
+
+def test_sketches_join_through_others():
+    rows = np.zeros((6, 10), np.uint8)
+    rows[1], rows[2, :4], rows[4, :8], rows[5] = 9, 5, 5, 9
+    assert ngram_join.alike(rows, 6).tolist() == [0, 1, 0, 0, 0, 1]
+    assert ngram_join.alike(rows[:1], 6).tolist() == [0]
+
+
+def test_odd_documents(spark):
+    # A very long text and its near copy, rows with equal ids, and one without an id.
+    rng = random.Random(6)
+    long = [rng.choice("abcdefgh") + str(rng.randrange(10_000)) for _ in range(300_000)]
+    rows = [(5, " ".join(long)), (4, " ".join(long[1:])), (9, "a b c d e f"), (9, "g h i j k l"), (None, "A b c d e f"), (None, None)]
+    found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found), key=str) == [(4, 4), (5, 4), (9, 9), (9, 9), (None, 9), (None, None)]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.ngram_components(empty).collect() == []
