@@ -19,6 +19,8 @@ from linkrank.llm.text_stats import n_words
 #: Weights at the start and the end; sources take them in turn, by name.
 SCHEDULE = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
 MOST = 3
+#: Documents that an average slice of a source holds, at most, once there are more than 1,024 slices.
+SLICE = 16_384
 
 
 def source_targets(sizes: DataFrame, schedule: tuple[tuple[float, float], ...] = SCHEDULE, most: int = MOST) -> DataFrame:
@@ -63,16 +65,20 @@ def mix(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",), schedule: tuple[t
     rows = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in carry)).alias("doc"), "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", F.lit(17)).alias("h"), F.col("doc_id").alias("id")
     )
-    # Running sums go over slices of a source, so that a large one is spread over many tasks.
-    rows = rows.withColumn("slice", F.shiftright("h", 54))
+    # Running sums go over slices of a source, so that a large one is spread over many tasks.  A slice is a
+    # range of hashes, so their number doesn't change the order.
+    bits = max(10, (docs.count() // SLICE).bit_length())
+    rows = rows.withColumn("slice", F.shiftright("h", 64 - bits))
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     by_slice = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("source", "slice", F.coalesce(F.sum("slice_size").over(by_slice), F.lit(0)).alias("offset"))
     sources = source_targets(slices.select("source", F.col("slice_size").alias("size")), schedule, most)
     offsets = offsets.alias("o").join(sources.alias("s"), F.col("o.source").eqNullSafe(F.col("s.source"))).drop(F.col("s.source"))
-    within = Window.partitionBy("source", "slice").orderBy("h", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    # Structs are equal where both hold null.  Window and join deal rows by the same columns, so texts move once.
+    rows, offsets = (x.withColumn("of", F.struct("source")).drop("source") for x in (rows, offsets))
+    within = Window.partitionBy("of", "slice").orderBy("h", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    met = rows.alias("r").join(offsets.alias("o"), F.col("r.source").eqNullSafe(F.col("o.source")) & (F.col("r.slice") == F.col("o.slice")))
+    met = rows.join(offsets, ["of", "slice"])
     before = F.col("before") + F.col("offset")
     words = F.round("target").cast("long")
     rounds = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.columns import free_name
+from linkrank.llm.numbering import number_rows
 from linkrank.llm.paragraphs import repeated_paragraphs
 from linkrank.llm.words import mix, split_words
 from linkrank.session import Scratch
@@ -160,7 +161,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with the passages cut out of ``text``, up to the next word; all rows and columns stay."""
+    """``docs`` with the passages cut out of ``text``, up to the next word; all rows and columns stay.
+
+    Ids must differ; for other tables there is ``cut_repeats``.
+    """
     name = free_name(docs, "cuts")
     cuts = passages.groupBy(F.col("doc_id").alias("id" + name)).agg(F.sort_array(F.collect_set(F.struct("first_word", "end_word"))).alias(name))
 
@@ -181,3 +185,21 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     joined = docs.join(cuts, F.col("doc_id") == F.col("id" + name), "left").drop("id" + name)
     return joined.mapInArrow(cut, docs.schema)
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` without the passages that a document with a smaller id has; all rows and columns stay.
+
+    Rows with equal ids are documents of their own, in any order.  Rows without an id, and
+    null or empty texts, stay as they are.
+    """
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return without_passages(docs, repeated_passages(docs))
+    scratch = Scratch()
+    row, own, at = (free_name(docs, c) for c in ("row", "own_id", "number"))
+    rows = scratch.cut(docs.withColumn(row, F.monotonically_increasing_id()))
+    numbers = number_rows(rows.where("doc_id is not null").select("doc_id", row), [], ["doc_id", row], scratch).select(row, F.col("at").alias(at))
+    named = scratch.cut(rows.join(numbers, row, "left").withColumnRenamed("doc_id", own).withColumnRenamed(at, "doc_id").drop(row))
+    scratch.close(named)
+    clean = without_passages(named, repeated_passages(named)).drop("doc_id").withColumnRenamed(own, "doc_id")
+    return clean.select(*(f"`{c}`" for c in docs.columns))

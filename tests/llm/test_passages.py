@@ -53,6 +53,20 @@ def test_no_documents(spark):
     assert found.collect() == [] and passages.without_passages(empty, found).collect() == []
 
 
+def test_rows_with_equal_ids_are_cut_apart(spark):
+    # Made-up texts: two different ones have the id 5, and only one of them repeats the passage of document 2.
+    rng = random.Random(9)
+    text = lambda n: " ".join("".join(rng.choice("abcdefghijk") for _ in range(6)) for _ in range(n))
+    passage, other, lone = text(60), text(90), text(70)
+    rows = [(5, f"{text(60)} {passage}", 1), (5, other, 2), (2, passage, 3), (5, other, 4), (None, passage, 5), (None, lone, 6), (7, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    clean = {r.row: (r.doc_id, r.text) for r in passages.cut_repeats(docs).collect()}
+    assert len(clean) == len(rows)
+    assert clean[1][0] == 5 and clean[1][1].split() == rows[0][1].split()[:60]
+    assert sorted(len(clean[i][1].split()) for i in (2, 4)) == [0, 90]
+    assert all(clean[n] == (i, t) for i, t, n in rows if n in (3, 5, 6, 7))
+
+
 def test_copies_meet_whatever_else_shares_a_phrase(spark):
     # Made-up texts: all share five words; each pair of documents shares 27 words more around them.
     rng = random.Random(3)
