@@ -12,7 +12,7 @@ from linkrank.session import cut_lineage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality ranking rejects."""
+    """Drop documents that the quality ranking rejects; a null text is judged as an empty one, each repeated row alike."""
     ranking = quality_ranking.learn_ranking(docs, table(spark, tables_dir, "labels"))
     score = free_name(docs, "score")
     return quality_ranking.score_documents(docs, ranking, score).where(F.col(score) >= quality_ranking.ACCEPTED).drop(score)
@@ -29,12 +29,18 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that a document with a smaller id has as well."""
-    return passages.without_passages(docs, passages.repeated_passages(docs))
+    """Cut passages that a document with a smaller id has as well.
+
+    Rows with equal ids are documents of their own; those without an id, and null or empty texts, stay as they are.
+    """
+    return passages.cut_repeats(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take documents by the weights of their sources, in the order of training."""
+    """Take documents by the weights of their sources, in the order of training.
+
+    Null is a source of its own.  Texts without a word are never taken.
+    """
     return mixing.mixed_documents(docs)
 
 
