@@ -7,7 +7,7 @@ from linkrank.functions.parsing import (
     EMPTY_SOURCE,
     MALFORMED,
     PARSED,
-    classify_line,
+    classify_lines,
     is_blank,
     parse_id,
     source_text,
@@ -23,7 +23,7 @@ __all__ = [
     "EMPTY_SOURCE",
     "MALFORMED",
     "PARSED",
-    "classify_line",
+    "classify_lines",
     "is_blank",
     "pair_line",
     "parse_id",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.functions.parsing import MALFORMED, classify_line
+from linkrank.functions.parsing import MALFORMED, classify_lines
 from linkrank.sources.links import ADJACENCY_COLUMNS, parse_link_lines
 from linkrank.streaming.batches import batch_folder, latest_batch_id, read_batches, stream_source, write_batch
 from linkrank.streaming.ingest import ADJACENCY_SCHEMA
@@ -35,10 +35,9 @@ SNAPSHOT = -1
 
 def _newest(updates: DataFrame) -> DataFrame:
     """The newest version of each line (``src`` is null unless it holds a source), and all malformed ones."""
-    parts = classify_line(F.col("line"))
-    newest = F.struct("version", parts["src"].alias("src"), parts["dsts"].alias("dsts"))
-    malformed = F.when(F.col("line").isNotNull() & (parts["status"] == MALFORMED), F.struct("version", "line", parts["reason"].alias("reason")))
-    return updates.groupBy(*KEY).agg(F.max(newest).alias("newest"), F.collect_set(malformed).alias("malformed"))
+    newest = F.struct("version", "src", "dsts")
+    malformed = F.when(F.col("line").isNotNull() & (F.col("status") == MALFORMED), F.struct("version", "line", "reason"))
+    return classify_lines(updates).groupBy(*KEY).agg(F.max(newest).alias("newest"), F.collect_set(malformed).alias("malformed"))
 
 
 def _changes(spark: SparkSession, out: str, after: int, upto: int | None) -> DataFrame:

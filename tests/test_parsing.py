@@ -102,3 +102,11 @@ def test_links_alone_need_no_titles(spark, tmp_path):
     rows = spark.createDataFrame([("f", 1, "1: 2 3")], "file string, line_no bigint, line string")
     rows.write.parquet(str(tmp_path / "link_lines.parquet"))
     assert jobs.to_edges(spark, str(tmp_path)).count() == 2
+
+
+def test_a_line_is_split_and_read_once(spark, capsys):
+    lines = line_rows(spark, ["1: 2 3"])
+    parse_link_lines(lines).link_ends.explain()
+    plan = capsys.readouterr().out
+    # Once for the source and once for the targets.
+    assert plan.count("array<bigint>)") == 1 and plan.count(", :, ") == 2
