@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.sizing import for_join
+
 WORD = r"[^\x20\x09-\x0D]+"
 _WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"  # none has a meaning inside a character class
@@ -88,13 +90,13 @@ def shares(stats: str = "stats") -> list[Column]:
     ]
 
 
-def labelled_shares(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """``(doc_id, label, x)`` of at most ``most`` labelled documents; ``x`` holds the ``SHARES``.
+def labelled_shares(docs: DataFrame, labels: DataFrame, label: str, most: int | None = None) -> DataFrame:
+    """``(doc_id, label, x)`` of all labelled documents, or of at most ``most``; ``x`` holds the ``SHARES``.
 
-    The rows taken are those with the smallest hash of their id, so runs agree.  Rows
+    If not all are taken, it is those with the smallest hash of their id, so runs agree.  Rows
     without an id or a label are left aside.
     """
     taken = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().dropDuplicates(["doc_id"])
-    taken = taken.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id")
+    taken = F.broadcast(taken.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)) if most is not None else for_join(taken)
+    texts = docs.select("doc_id", "text").join(taken, "doc_id")
     return with_text_stats(texts).select("doc_id", "label", F.array(*shares()).alias("x"))

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.llm import decision_list, quality_ranking, text_stats
 
@@ -60,6 +61,17 @@ def test_ranking_of_texts_held_out(spark, labelled):
     assert len(found) == 5 and all(0 <= r.score <= 1 for r in found)
 
 
+def test_ranking_learns_from_every_label(spark):
+    """The only bad documents are the last hundred of 20,100, in the order of their hashes."""
+    ids = [r.id for r in spark.range(20_100).orderBy(F.xxhash64("id"), "id").collect()]
+    bad = set(ids[-100:])
+    # Made-up texts.
+    docs = spark.createDataFrame([(i, "BUY NOW $$$ !!!" if i in bad else "a plain line of text") for i in ids], "doc_id long, text string")
+    ranking = quality_ranking.learn_ranking(docs, spark.createDataFrame([(i, int(i not in bad)) for i in ids], "doc_id long, quality int"))
+    scored = quality_ranking.score_documents(docs, ranking)
+    assert {r.doc_id for r in scored.where(F.col("score") < quality_ranking.ACCEPTED).collect()} == bad
+
+
 def test_rules_on_texts_held_out(spark, labelled):
     docs, labels = labelled
     rules = decision_list.learn_rules(docs, labels.where("doc_id < 200"))
