@@ -1,9 +1,10 @@
-"""Sets of pages that meet the links."""
+"""Sets of pages that meet the links, and links that are grouped in small parts."""
 
 from __future__ import annotations
 
 import pytest
 
+from linkrank.operators.graph import in_parts
 from linkrank.operators.sizing import sized
 
 IDS = [-65, -64, -1, 0, 1, 63, 64, 5_000_000_003, 2**63 - 1, -(2**63)]
@@ -20,3 +21,8 @@ def test_members_are_kept_with_their_copies(spark, limit):
 def test_a_large_set_is_sent_as_few_numbers(spark):
     nodes = sized(spark.range(1, 64_001))
     assert nodes.packed.rows == 1001
+
+
+def test_a_task_groups_few_links(spark):
+    links = spark.range(5000).selectExpr("id % 100 AS src", "id % 900 AS dst")
+    assert in_parts(links, 100).rdd.getNumPartitions() == 50
