@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from linkrank.plans import jobs
+from linkrank.session import setting
 from linkrank.streaming.ingest import read_ingested, start_ingest
 from linkrank.streaming.link_share import current_ranking, start_link_share_stream
-from linkrank.streaming.requests import read_answers, start_request_stream
+from linkrank.streaming.requests import ANSWER_SCHEMA, read_answers, start_request_stream
 from linkrank.sources.lines import read_line_table
 from linkrank.sources.titles import number_titles
 
@@ -76,3 +77,22 @@ def test_request_stream_answers_each_request_once(spark, tiny_tables, tmp_path):
     want = jobs.batch_topic_search(spark, tiny_tables)
     cols = ("request_id", "term", "id", "title", "score", "rank")
     assert rows(got, *cols) == rows(want, *cols)
+
+
+def test_few_requests_take_few_tasks(spark, tiny_tables, tmp_path, monkeypatch):
+    planned = []
+
+    def answer(graph, requests, k):
+        planned.append((requests.sparkSession.conf.get("spark.sql.adaptive.enabled"), requests.count()))
+        return spark.createDataFrame([], ANSWER_SCHEMA)
+
+    monkeypatch.setattr("linkrank.streaming.requests.batch_topic_search", answer)
+    requests = spark.read.parquet(f"{tiny_tables}/search_requests.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.shuffle.partitions", str(5 * cores)):
+        graph = jobs.link_graph(spark, tiny_tables)
+        start_request_stream(spark, f"{tiny_tables}/search_requests.parquet", graph, str(tmp_path)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(5 * cores)
+    assert planned == [("true", requests.select("request_id").distinct().count())]
+    parts = [name for name in os.listdir(tmp_path / "_checkpoint" / "state" / "0") if name.isdigit()]
+    assert len(parts) == cores
