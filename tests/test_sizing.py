@@ -6,6 +6,7 @@ import pytest
 
 from linkrank.operators.graph import in_parts
 from linkrank.operators.sizing import sized
+from linkrank.plans import jobs
 
 IDS = [-65, -64, -1, 0, 1, 63, 64, 5_000_000_003, 2**63 - 1, -(2**63)]
 
@@ -26,3 +27,11 @@ def test_a_large_set_is_sent_as_few_numbers(spark):
 def test_a_task_groups_few_links(spark):
     links = spark.range(5000).selectExpr("id % 100 AS src", "id % 900 AS dst")
     assert in_parts(links, 100).rdd.getNumPartitions() == 50
+
+
+def test_only_the_top_pages_look_up_their_titles(spark, tiny_tables, monkeypatch):
+    attach, looked_up = jobs.search.attach_titles, []
+    monkeypatch.setattr(jobs.search, "attach_titles", lambda scores, titles: looked_up.append(scores.count()) or attach(scores, titles))
+    pages = [row for row in jobs.hits_top_pages(spark, tiny_tables, k=3).collect() if row.kind == "hub"]
+    assert sorted(row.position for row in pages) == [1, 2, 3] and all(row.title for row in pages)
+    assert looked_up[-1] == 6
