@@ -7,6 +7,7 @@ import pytest
 from linkrank.operators.graph import in_parts
 from linkrank.operators.sizing import sized
 from linkrank.plans import jobs
+from linkrank.plans.topic_search import search_hits, topic_search
 
 IDS = [-65, -64, -1, 0, 1, 63, 64, 5_000_000_003, 2**63 - 1, -(2**63)]
 
@@ -29,6 +30,17 @@ def test_a_task_groups_few_links(spark):
     assert in_parts(links, 100).rdd.getNumPartitions() == 50
 
 
+def test_titles_of_all_pages_are_not_sent_to_every_task(spark, tiny_tables):
+    titles = spark.range(1, 50).selectExpr("id", "concat('page ', id) AS title")
+    links = spark.range(1, 49).selectExpr("id AS src", "id + 1 AS dst")
+    given = search_hits(titles, links, "page", iterations=1)
+    found = topic_search(jobs.link_graph(spark, tiny_tables), "plou", "hits", iterations=1).ranked
+    for scores in (given, found):
+        assert scores.count() > 10
+        plan = scores._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [id" in plan and "BroadcastHashJoin [id" not in plan
+
+
 def test_only_the_top_pages_look_up_their_titles(spark, tiny_tables, monkeypatch):
     attach, looked_up = jobs.search.attach_titles, []
     monkeypatch.setattr(jobs.search, "attach_titles", lambda scores, titles: looked_up.append(scores.count()) or attach(scores, titles))
