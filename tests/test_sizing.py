@@ -47,3 +47,10 @@ def test_only_the_top_pages_look_up_their_titles(spark, tiny_tables, monkeypatch
     pages = [row for row in jobs.hits_top_pages(spark, tiny_tables, k=3).collect() if row.kind == "hub"]
     assert sorted(row.position for row in pages) == [1, 2, 3] and all(row.title for row in pages)
     assert looked_up[-1] == 6
+
+
+def test_hub_scores_meet_their_titles_without_a_broadcast(spark, tiny_tables, tmp_path, monkeypatch):
+    cut, plans = jobs.cut_lineage, []
+    monkeypatch.setattr(jobs, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    assert jobs.write_hits_hub_scores(spark, tiny_tables, out=str(tmp_path / "out")).count() > 10
+    assert len(plans) == 1 and "SortMergeJoin [id" in plans[0] and "BroadcastHashJoin [id" not in plans[0]
